@@ -191,3 +191,19 @@ def daily_volume_by_object(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("records").alias("min_records"),
         F.max("records").alias("max_records"),
     )
+
+
+def arrival_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed contract's arrival window as times of day."""
+    from quayside.functions.values import hhmmss, seconds_of_day
+
+    c = Estate(spark, tables_dir).feed_contracts
+    expected = seconds_of_day(F.col("expected_time"))
+    buffer_s = F.col("buffer_minutes") * 60
+    return c.select(
+        "object_name",
+        "buffer_minutes",
+        hhmmss(expected - buffer_s).alias("lo"),
+        hhmmss(expected).alias("expected"),
+        hhmmss(expected + buffer_s).alias("hi"),
+    )
