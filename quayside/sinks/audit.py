@@ -76,8 +76,8 @@ def run_stats_rows(
     start = F.lit(start_time).cast("timestamp_ntz")
     end = F.lit(end_time).cast("timestamp_ntz") if end_time is not None else F.lit(None).cast("timestamp_ntz")
     zero = F.lit(0).cast("bigint")
-    src = F.coalesce(F.col("source_count"), zero) if "source_count" in cols else zero
-    tgt = F.coalesce(F.col("target_count"), zero) if "target_count" in cols else zero
+    src = F.col("source_count").cast("bigint") if "source_count" in cols else zero
+    tgt = F.col("target_count").cast("bigint") if "target_count" in cols else zero
     return deliveries.select(
         "file_id",
         F.concat_ws("-", F.lit(job_run_id), F.col("file_id").cast("string")).alias("job_run_id"),
