@@ -62,11 +62,17 @@ def chosen_contracts(contracts: DataFrame) -> DataFrame:
     )
 
 
-def declaration_candidates(deliveries: DataFrame, declared: DataFrame) -> DataFrame:
-    """Per delivery (``file_id``, ``file_name``, ``object_name``): the folded
-    candidate declarations, by exact file name or else by object name."""
+def fold_declarations(declared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Declarations folded per exact file name and, for rows naming no file,
+    per object name: (by_name keyed ``delivery``, by_object keyed ``object_name``)."""
     by_name = _fold_declarations(declared.where(F.col("delivery").isNotNull()), "delivery")
     by_object = _fold_declarations(declared.where(F.col("delivery").isNull()), "object_name")
+    return by_name, by_object
+
+
+def attach_declarations(deliveries: DataFrame, by_name: DataFrame, by_object: DataFrame) -> DataFrame:
+    """Per delivery (``file_id``, ``file_name``, ``object_name``): the folded
+    candidates by exact file name or, when there are none, by object name."""
     d = deliveries.alias("d")
     joined = d.join(
         by_name.alias("n"), F.col("d.file_name") == F.col("n.delivery"), "left"
@@ -86,9 +92,15 @@ def declaration_candidates(deliveries: DataFrame, declared: DataFrame) -> DataFr
     )
 
 
-def with_expectations(deliveries: DataFrame, declared: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Deliveries with their chosen declaration and contract figures."""
-    cand = declaration_candidates(deliveries, declared)
+def declaration_candidates(deliveries: DataFrame, declared: DataFrame) -> DataFrame:
+    """Per delivery (``file_id``, ``file_name``, ``object_name``): the folded
+    candidate declarations, by exact file name or else by object name."""
+    by_name, by_object = fold_declarations(declared)
+    return attach_declarations(deliveries, by_name, by_object)
+
+
+def with_contracts(cand: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Attach the chosen contract and the match flags."""
     con = chosen_contracts(contracts)
     out = cand.join(con.drop("contracts").withColumn("contract_match", F.lit(True)), "object_name", "left")
     return out.withColumns(
@@ -99,6 +111,11 @@ def with_expectations(deliveries: DataFrame, declared: DataFrame, contracts: Dat
     )
 
 
+def with_expectations(deliveries: DataFrame, declared: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Deliveries with their chosen declaration and contract figures."""
+    return with_contracts(declaration_candidates(deliveries, declared), contracts)
+
+
 def object_expectations(landed_files: DataFrame, declared: DataFrame, contracts: DataFrame) -> DataFrame:
     """Every valid delivery paired with its chosen declaration and contract."""
     deliveries = valid_deliveries(landed_files).select("file_id", "file_name", "object_name")
