@@ -68,11 +68,12 @@ def run_stats_rows(
     src_path = (
         F.concat_ws("/", F.col("directory_name"), F.col("file_name")) if "directory_name" in cols else F.col("file_name")
     )
-    tgt_path = (
-        F.concat_ws("/", F.lit(target_root), F.col("source"), F.col("partition_path"))
-        if target_root is not None and {"source", "partition_path"} <= cols
-        else F.lit(None).cast("string")
-    )
+    if "target_path" in cols:
+        tgt_path = F.col("target_path")
+    elif target_root is not None and {"source", "partition_path"} <= cols:
+        tgt_path = F.concat_ws("/", F.lit(target_root), F.col("source"), F.col("partition_path"))
+    else:
+        tgt_path = F.lit(None).cast("string")
     start = F.lit(start_time).cast("timestamp_ntz")
     end = F.lit(end_time).cast("timestamp_ntz") if end_time is not None else F.lit(None).cast("timestamp_ntz")
     zero = F.lit(0).cast("bigint")
