@@ -128,11 +128,15 @@ def cross_delivery_duplicates(landed_files: DataFrame, staff_rows: DataFrame) ->
     )
 
 
-def approx_distinct_employees(landed_files: DataFrame, staff_rows: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per object: exact rows and a HyperLogLog++ estimate of distinct
-    employee ids (relative standard deviation ``rsd``)."""
+def approx_distinct_employees(landed_files: DataFrame, staff_rows: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Per object: exact rows and a HyperLogLog estimate of distinct
+    employee ids (relative standard error about 0.4% at ``lg_k`` 16).
+    Sketches merge across partitions, so a busy object never gathers its
+    ids in one place."""
     rows = tabular_staff_rows(landed_files, staff_rows)
     return rows.groupBy("object_name").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("employee_id", rsd).cast("double").alias("approx_employees"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("employee_id", lg_k)), F.lit(0)).cast("double").alias(
+            "approx_employees"
+        ),
     )

@@ -248,18 +248,25 @@ def profile_numeric(values: DataFrame, table_name: str, column: str) -> DataFram
     )
 
 
-def profile_columns_approx(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
-    """Per column: exact rows and nulls, HyperLogLog++ distinct estimate."""
+def hll_distinct(c: str, lg_k: int = 14) -> Column:
+    """Distinct non-null values of ``c`` estimated with a mergeable
+    HyperLogLog sketch (relative standard error about 1.04 / sqrt(2^lg_k));
+    small cardinalities are counted almost exactly."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k))
+
+
+def profile_columns_approx(df: DataFrame, columns: list[str], lg_k: int = 14) -> DataFrame:
+    """Per column: exact rows and nulls, HyperLogLog distinct estimate."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(columns):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"nulls{i}"), F.approx_count_distinct(c, rsd).alias(f"d{i}")]
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"nulls{i}"), hll_distinct(c, lg_k).alias(f"d{i}")]
     wide = df.agg(*aggs)
     rows = [
         F.struct(
             F.lit(c).alias("column_name"),
             F.col("rows").alias("rows"),
             F.col(f"nulls{i}").cast("bigint").alias("nulls"),
-            F.col(f"d{i}").cast("double").alias("approx_distinct"),
+            F.coalesce(F.col(f"d{i}"), F.lit(0)).cast("double").alias("approx_distinct"),
         )
         for i, c in enumerate(columns)
     ]
