@@ -141,3 +141,36 @@ def error_log(
 ) -> DataFrame:
     """Error rows for every landed file that cannot be landed."""
     return error_rows(landing_failures(landed_files), object_run_id, execution_run_id, created_time)
+
+
+def landing_lateness(landed_files: DataFrame, late_after_minutes: int = 60) -> DataFrame:
+    """Per logical object: how long after their stamp deliveries landed.
+
+    Lateness is whole minutes from the name's stamp to ``landed_time``; the
+    median is the lower middle value, found from a per-(object, minutes)
+    count table with a running total rather than by gathering values."""
+    from quayside.operators.deliveries import valid_deliveries
+
+    named = valid_deliveries(landed_files, ["landed_time"])
+    minutes = F.floor(whole_seconds_between(F.col("stamp"), F.col("landed_time")) / 60).cast("bigint")
+    d = named.select("object_name", minutes.alias("minutes"))
+    per_object = d.groupBy("object_name").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(F.col("minutes") > late_after_minutes).alias("late_deliveries"),
+        F.min("minutes").alias("min_minutes"),
+        F.max("minutes").alias("max_minutes"),
+    )
+    per_value = d.groupBy("object_name", "minutes").agg(F.count(F.lit(1)).alias("k"))
+    w = Window.partitionBy("object_name").orderBy("minutes").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = per_value.withColumn("upto", F.sum("k").over(w)).join(per_object.select("object_name", "deliveries"), "object_name")
+    median = cum.where(F.col("upto") * 2 >= F.col("deliveries")).groupBy("object_name").agg(
+        F.min("minutes").alias("median_minutes")
+    )
+    return per_object.join(median, "object_name", "left").select(
+        "object_name",
+        F.col("deliveries").cast("bigint").alias("deliveries"),
+        F.col("late_deliveries").cast("bigint").alias("late_deliveries"),
+        "min_minutes",
+        "median_minutes",
+        "max_minutes",
+    )

@@ -44,3 +44,8 @@ def upsert_customer_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-state customer table after merging the source into the lake."""
     e = Estate(spark, tables_dir)
     return lk.upsert_snapshot(e.crm_customers, e.crm_lake_customers)
+
+
+def landing_lateness(spark: SparkSession, tables_dir: str, late_after_minutes: int = 60) -> DataFrame:
+    """Per object: minutes between delivery stamps and landing, and how many landed late."""
+    return rg.landing_lateness(Estate(spark, tables_dir).landed_files, late_after_minutes)
