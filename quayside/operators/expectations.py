@@ -25,8 +25,9 @@ CONTRACT_FIGURES = [
 ]
 
 
-def _fold_declarations(declared: DataFrame, key: str) -> DataFrame:
-    """Per key: number of candidates, distinct figures and the chosen row.
+def _fold_declarations(declared: DataFrame, key: str, distinct_figures: bool = False) -> DataFrame:
+    """Per key: number of candidates, the chosen row and, when asked,
+    distinct figures (a costlier aggregate, needed only to show conflicts).
 
     The chosen row has the latest arrival, then the largest count, balance
     and size; nulls lose every comparison (they sort lowest in ``max``)."""
@@ -38,13 +39,15 @@ def _fold_declarations(declared: DataFrame, key: str) -> DataFrame:
             F.col("declared_size"),
         )
     )
-    return declared.groupBy(key).agg(
-        F.count(F.lit(1)).alias("declarations"),
-        F.count_distinct("declared_count").alias("distinct_counts"),
-        F.count_distinct("declared_balance").alias("distinct_balances"),
-        F.count_distinct("declared_size").alias("distinct_sizes"),
-        chosen.alias("chosen"),
-    )
+    if distinct_figures:
+        extra = [
+            F.count_distinct("declared_count").alias("distinct_counts"),
+            F.count_distinct("declared_balance").alias("distinct_balances"),
+            F.count_distinct("declared_size").alias("distinct_sizes"),
+        ]
+    else:
+        extra = [F.lit(None).cast("bigint").alias(c) for c in ("distinct_counts", "distinct_balances", "distinct_sizes")]
+    return declared.groupBy(key).agg(F.count(F.lit(1)).alias("declarations"), chosen.alias("chosen"), *extra)
 
 
 def chosen_contracts(contracts: DataFrame) -> DataFrame:
@@ -62,11 +65,11 @@ def chosen_contracts(contracts: DataFrame) -> DataFrame:
     )
 
 
-def fold_declarations(declared: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fold_declarations(declared: DataFrame, distinct_figures: bool = False) -> tuple[DataFrame, DataFrame]:
     """Declarations folded per exact file name and, for rows naming no file,
     per object name: (by_name keyed ``delivery``, by_object keyed ``object_name``)."""
-    by_name = _fold_declarations(declared.where(F.col("delivery").isNotNull()), "delivery")
-    by_object = _fold_declarations(declared.where(F.col("delivery").isNull()), "object_name")
+    by_name = _fold_declarations(declared.where(F.col("delivery").isNotNull()), "delivery", distinct_figures)
+    by_object = _fold_declarations(declared.where(F.col("delivery").isNull()), "object_name", distinct_figures)
     return by_name, by_object
 
 
@@ -92,10 +95,10 @@ def attach_declarations(deliveries: DataFrame, by_name: DataFrame, by_object: Da
     )
 
 
-def declaration_candidates(deliveries: DataFrame, declared: DataFrame) -> DataFrame:
+def declaration_candidates(deliveries: DataFrame, declared: DataFrame, distinct_figures: bool = False) -> DataFrame:
     """Per delivery (``file_id``, ``file_name``, ``object_name``): the folded
     candidate declarations, by exact file name or else by object name."""
-    by_name, by_object = fold_declarations(declared)
+    by_name, by_object = fold_declarations(declared, distinct_figures)
     return attach_declarations(deliveries, by_name, by_object)
 
 
@@ -194,7 +197,7 @@ def conflicting_declarations(landed_files: DataFrame, declared: DataFrame) -> Da
     """Deliveries with at least two candidate declarations: how they differ
     and which one wins."""
     deliveries = valid_deliveries(landed_files).select("file_id", "file_name", "object_name")
-    cand = declaration_candidates(deliveries, declared)
+    cand = declaration_candidates(deliveries, declared, distinct_figures=True)
     return cand.where(F.col("declarations") >= 2).select(
         "file_id",
         "file_name",
