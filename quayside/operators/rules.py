@@ -335,3 +335,20 @@ def daily_job_scorecard(results: DataFrame, etl_jobs: DataFrame, job_rules: Data
         (F.col("ok") * F.col("times")).alias("passed"),
         ((F.col("n") - F.col("ok")) * F.col("times")).alias("failed"),
     )
+
+
+def rule_failure_reasons(results: DataFrame, etl_jobs: DataFrame, job_rules: DataFrame) -> DataFrame:
+    """Per job, rule and cause: how many checks failed, the cause being the
+    missing input (NoDelivery, NoDeclaration, NoContract, NullValue) or
+    Mismatch when the figures were there but disagreed.
+
+    Failures are counted per (rule, cause) first and then meet the job
+    assignments, so the data is never multiplied by the job count."""
+    failed = results.where(F.col("status") == "Failed").withColumn(
+        "cause", F.coalesce(F.col("reason"), F.lit("Mismatch"))
+    )
+    per_cause = failed.groupBy("rule_id", "cause").agg(F.count(F.lit(1)).alias("n"))
+    assign = rule_assignments(etl_jobs, job_rules)
+    return per_cause.join(assign, "rule_id").select(
+        "job_id", "rule_id", "cause", (F.col("n") * F.col("times")).alias("failures")
+    )

@@ -207,3 +207,9 @@ def arrival_window(spark: SparkSession, tables_dir: str) -> DataFrame:
         hhmmss(expected).alias("expected"),
         hhmmss(expected + buffer_s).alias("hi"),
     )
+
+
+def rule_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job, rule and cause: how many delivery checks failed."""
+    e = Estate(spark, tables_dir)
+    return rl.rule_failure_reasons(e.rule_results(), e.etl_jobs, e.job_rules)

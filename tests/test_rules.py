@@ -104,3 +104,19 @@ def test_assignments_repeat_and_unknown_ids(spark):
     assert sorted(r.rule_id for r in log) == [1, 1]
     summary = rl.rule_summary(rl.job_rule_log(rl.rule_results(manifest, declared), jobs, rules, "a")).first()
     assert summary.summary == "CountValidation passed | CountValidation passed" and summary.rules == 2
+
+
+def test_failure_reasons_match_per_job_rule_logs(spark, sf001):
+    from quayside.plans import reconciliation as rc
+
+    got = {(r.job_id, r.rule_id, r.cause): r.failures for r in rc.rule_failure_reasons(spark, sf001).collect()}
+    jobs = rc.Estate(spark, sf001).etl_jobs.collect()
+    expected = {}
+    for job in {j.job_name for j in jobs}:
+        if sum(1 for j in jobs if j.job_name == job) != 1:
+            continue
+        for r in rc.validate_job_deliveries(spark, sf001, job_name=job).where("status = 'Failed'").collect():
+            k = (r.job_id, r.rule_id, r.reason or "Mismatch")
+            expected[k] = expected.get(k, 0) + 1
+    resolved = {j.job_id for j in jobs if sum(1 for x in jobs if x.job_name == j.job_name) == 1}
+    assert {k: v for k, v in got.items() if k[0] in resolved} == expected
