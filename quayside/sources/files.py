@@ -3,14 +3,13 @@
 A share (or raw zone) keeps each delivery's content in a folder of its own,
 ``<root>/file_id=<id>/``, so one scan per format reads every delivery at once
 and tags each row with its delivery through partition discovery, with no
-per-file driver loop.  Line-oriented formats (json, xml) are read whole per
-file and split into numbered lines, so malformed records stay on their own
-line and line numbers are exact.
+per-file driver loop.  Line-oriented formats (json, xml) are read line by
+line with exact line numbers, so malformed records stay on their own line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,24 +52,29 @@ def read_parquet_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def read_delivery_lines(spark: SparkSession, root: str) -> DataFrame:
     """Numbered lines of every line-oriented delivery under ``root``:
-    (file_id, line_no, line), line numbers from 1; a final line break does
-    not make an extra line, and ``\\r\\n`` endings are accepted."""
-    whole = (
-        spark.read.format("text")
-        .option("wholetext", "true")
-        .schema("value string, file_id bigint")
-        .load(root)
-    )
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
-        F.col("value")
-    )
-    lines = whole.where(F.col("value") != "").select(
-        "file_id", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
+    (file_id, line_no, line), line numbers from 1.
+
+    Files are read with the splittable line reader, so a large delivery is
+    spread over many tasks.  Within one split, rows keep file order and
+    ``monotonically_increasing_id`` is consecutive, so a line's number is its
+    offset from the split's first id plus the lines of the file's earlier
+    splits.  Only one small row per split is aggregated and joined back;
+    the lines themselves are never shuffled."""
+    scan = spark.read.format("text").schema("value string, file_id bigint").load(root)
+    rows = scan.select(
+        "file_id",
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
     )
-    return lines.select(
+    blocks = rows.groupBy("_path", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return rows.join(offsets, ["_path", "_block"]).select(
         "file_id",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
+        (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "line",
     )
 
 
