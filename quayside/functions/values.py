@@ -68,10 +68,12 @@ def seconds_of_day(c: Column | str) -> Column:
 def hhmmss(seconds: Column) -> Column:
     """Format seconds since midnight (wrapped into one day) as ``HH:mm:ss``."""
     s = F.pmod(seconds, F.lit(SECONDS_PER_DAY))
-    return F.concat_ws(
-        ":",
+    # concat (not concat_ws) so that a missing time stays null.
+    return F.concat(
         F.lpad(F.floor(s / 3600).cast("string"), 2, "0"),
+        F.lit(":"),
         F.lpad(F.floor(F.pmod(s, F.lit(3600)) / 60).cast("string"), 2, "0"),
+        F.lit(":"),
         F.lpad(F.pmod(s, F.lit(60)).cast("string"), 2, "0"),
     )
 
