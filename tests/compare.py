@@ -25,7 +25,10 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        if math.isnan(v):
+            return None
+        # Ten significant digits: moments of large figures differ in the last bits between engines.
+        return float(f"{v:.10g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
