@@ -214,3 +214,8 @@ def tabular_staff_rows(landed_files: DataFrame, staff_rows: DataFrame, keep: lis
     deliveries = valid_deliveries(landed_files, keep).where(F.col("format").isin(TABULAR_FORMATS))
     cols = ["file_id", "file_name", "object_name", "source", "stamp", "partition_path", *(keep or [])]
     return staff_rows.join(deliveries.select(*dict.fromkeys(cols)), "file_id")
+
+
+def record_lines(lines: DataFrame, fmt: str) -> DataFrame:
+    """The lines of one line-oriented format that are records."""
+    return lines.where(is_line_record(F.lit(fmt), F.col("line")))
