@@ -125,28 +125,45 @@ def _measure_groups(grouped: DataFrame, value: Column) -> DataFrame:
     )
 
 
-def staff_measures(staff_rows: DataFrame, balance_column: str = "salary") -> DataFrame:
-    """Per tabular delivery: records, distinct records and balance totals."""
+def _plain_measures(rows: DataFrame, value: Column) -> DataFrame:
+    """Per-delivery counts and totals without de-duplication: one partial
+    aggregate per task, so only one small row per delivery is shuffled."""
+    return rows.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.lit(None).cast("bigint").alias("distinct_records"),
+        F.count(value).alias("counted"),
+        F.sum(value).alias("exact_total"),
+        F.lit(None).cast("bigint").alias("distinct_counted"),
+        F.lit(None).cast("decimal(38,6)").alias("written_total"),
+    )
+
+
+def staff_measures(staff_rows: DataFrame, balance_column: str = "salary", with_distinct: bool = True) -> DataFrame:
+    """Per tabular delivery: records and balance totals, and with
+    ``with_distinct`` also distinct records and the totals over them."""
+    value = plain_decimal(balance_column, 28, 6)
+    if not with_distinct:
+        return _plain_measures(staff_rows, value)
     grouped = staff_rows.groupBy("file_id", *STAFF_PAYLOAD).agg(F.count(F.lit(1)).alias("copies"))
-    return _measure_groups(grouped, plain_decimal(balance_column, 28, 6))
+    return _measure_groups(grouped, value)
 
 
 def line_measures(
-    text_lines: DataFrame, line_deliveries: DataFrame, balance_column: str = "salary"
+    text_lines: DataFrame, line_deliveries: DataFrame, balance_column: str = "salary", with_distinct: bool = True
 ) -> DataFrame:
-    """Per json or xml delivery: records, distinct record lines and totals.
+    """Per json or xml delivery: records, totals and, with ``with_distinct``,
+    distinct record lines and the totals over them.
 
     ``line_deliveries`` holds ``file_id`` and ``format`` of the deliveries
     whose lines count."""
     lines = text_lines.select("file_id", "line").join(
         line_deliveries.select("file_id", "format"), "file_id"
     )
-    grouped = (
-        lines.where(is_line_record(F.col("format"), F.col("line")))
-        .groupBy("file_id", "format", "line")
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+    records = lines.where(is_line_record(F.col("format"), F.col("line")))
     value = plain_decimal(line_balance_text(F.col("format"), F.col("line"), balance_column), 28, 6)
+    if not with_distinct:
+        return _plain_measures(records, value)
+    grouped = records.groupBy("file_id", "format", "line").agg(F.count(F.lit(1)).alias("copies"))
     return _measure_groups(grouped, value)
 
 
@@ -156,9 +173,14 @@ def delivery_measures(
     text_lines: DataFrame,
     balance_column: str = "salary",
     keep: list[str] | None = None,
+    with_distinct: bool = True,
 ) -> DataFrame:
     """Every valid, supported delivery with its measures; empty deliveries get 0.
 
+    Without ``with_distinct`` the measures over distinct records (needed by
+    the post-write rules and distinct counts only) are null, and the records
+    are aggregated per delivery directly instead of per delivery and record.
+
     Columns: file_id, file_name, object_name, format, source, stamp,
     partition_path, records, distinct_records, counted, exact_total
     (decimal(38,2)), balance (truncated whole units), written_records,
@@ -168,19 +190,24 @@ def delivery_measures(
     tabular = staff_measures(
         staff_rows.join(ids.where(F.col("format").isin(TABULAR_FORMATS)), "file_id", "left_semi"),
         balance_column,
+        with_distinct,
     )
-    lines = line_measures(text_lines, ids.where(F.col("format").isin(LINE_FORMATS)), balance_column)
+    lines = line_measures(text_lines, ids.where(F.col("format").isin(LINE_FORMATS)), balance_column, with_distinct)
     measures = tabular.unionByName(lines)
     zero = F.lit(0).cast("bigint")
     total0 = F.lit(0).cast("decimal(38,6)")
+    if not with_distinct:
+        zero_d, total0_d = F.lit(None).cast("bigint"), F.lit(None).cast("decimal(38,6)")
+    else:
+        zero_d, total0_d = zero, total0
     out = deliveries.join(measures, "file_id", "left").select(
         *deliveries.columns,
         F.coalesce("records", zero).alias("records"),
-        F.coalesce("distinct_records", zero).alias("distinct_records"),
+        F.coalesce("distinct_records", zero_d).alias("distinct_records"),
         F.coalesce("counted", zero).alias("counted"),
         F.coalesce("exact_total", total0).cast("decimal(38,2)").alias("exact_total"),
-        F.coalesce("distinct_counted", zero).alias("written_counted"),
-        F.coalesce("written_total", total0).cast("decimal(38,2)").alias("written_total"),
+        F.coalesce("distinct_counted", zero_d).alias("written_counted"),
+        F.coalesce("written_total", total0_d).cast("decimal(38,2)").alias("written_total"),
     )
     return out.withColumns(
         {
@@ -204,7 +231,7 @@ def delivery_balance_totals(
     balance_column: str = "salary",
 ) -> DataFrame:
     """Exact and truncated balance totals of every valid, supported delivery."""
-    return delivery_measures(landed_files, staff_rows, text_lines, balance_column).select(
+    return delivery_measures(landed_files, staff_rows, text_lines, balance_column, with_distinct=False).select(
         "file_id", "counted", "exact_total", "balance"
     )
 

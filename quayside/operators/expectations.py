@@ -150,16 +150,18 @@ def delivery_manifest(
     declared: DataFrame,
     contracts: DataFrame,
     balance_column: str = "salary",
+    with_distinct: bool = True,
 ) -> DataFrame:
     """The table every rule reads: one row per valid delivery (measures null
     for unsupported formats) plus one row per contracted object that never
-    delivered, with its chosen declaration and contract.
+    delivered, with its chosen declaration and contract.  ``with_distinct``
+    adds the measures over distinct records that rules 8 and 9 compare.
 
     Extra columns beyond the published manifest (``declared_size``,
     ``expected_size``, ``distinct_records``, ``written_balance``, ``stamp``,
     ...) feed the rules."""
     valid = valid_deliveries(landed_files)
-    measured = delivery_measures(landed_files, staff_rows, text_lines, balance_column).select(
+    measured = delivery_measures(landed_files, staff_rows, text_lines, balance_column, with_distinct=with_distinct).select(
         "file_id",
         "records",
         "distinct_records",

@@ -28,7 +28,7 @@ class Estate:
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
 
-    def manifest(self, balance_column: str = "salary") -> DataFrame:
+    def manifest(self, balance_column: str = "salary", with_distinct: bool = True) -> DataFrame:
         return ex.delivery_manifest(
             self.landed_files,
             self.staff_rows,
@@ -36,10 +36,15 @@ class Estate:
             self.declared_deliveries,
             self.feed_contracts,
             balance_column,
+            with_distinct,
         )
 
     def rule_results(self, scale: int = 0, lake_label: str = "ADLS", rule_ids=None) -> DataFrame:
-        return rl.rule_results(self.manifest(), self.declared_deliveries, scale, lake_label, rule_ids)
+        # Distinct-record measures are computed only when rules 8 or 9 run.
+        post = rule_ids is None or bool({8, 9} & set(rule_ids))
+        return rl.rule_results(
+            self.manifest(with_distinct=post), self.declared_deliveries, scale, lake_label, rule_ids
+        )
 
 
 def parse_delivery_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +72,7 @@ def object_expectations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivery_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The manifest every rule reads."""
-    return Estate(spark, tables_dir).manifest().select(*ex.MANIFEST_COLUMNS)
+    return Estate(spark, tables_dir).manifest(with_distinct=False).select(*ex.MANIFEST_COLUMNS)
 
 
 def conflicting_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +107,8 @@ def assigned_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _single_rule(spark: SparkSession, tables_dir: str, rule_id: int, scale: int = 0) -> DataFrame:
     e = Estate(spark, tables_dir)
-    return rl.single_rule(e.manifest(), e.declared_deliveries, rule_id, scale)
+    manifest = e.manifest(with_distinct=rule_id in (8, 9))
+    return rl.single_rule(manifest, e.declared_deliveries, rule_id, scale)
 
 
 def rule_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +159,7 @@ def rule_balance_post(spark: SparkSession, tables_dir: str, scale: int = 0) -> D
 def reconcile_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules 1 to 3 for every delivery in one pass; nothing is written."""
     e = Estate(spark, tables_dir)
-    return rl.reconcile(e.manifest(), e.declared_deliveries)
+    return rl.reconcile(e.manifest(with_distinct=False), e.declared_deliveries)
 
 
 def validate_job_deliveries(
