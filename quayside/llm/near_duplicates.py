@@ -170,11 +170,9 @@ def text_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     contents = sketched.groupBy("content").agg(F.min("doc").alias("first"))
     samples = sketched.select("content", F.explode("samples").alias("sample")).distinct()
-    ends = (
-        samples.groupBy("sample")
-        .agg(F.min("content").alias("low"), F.max("content").alias("high"))
-        .where("low < high")
-    )
+    ends = samples.groupBy("sample").agg(F.min("content").alias("low"), F.max("content").alias("high"))
+    # As a stored table, so that the join below can split the rows of a sample that very many texts share.
+    ends = written(ends.where("low < high"), "shared-samples")
     pairs = written(
         samples.join(ends, "sample")
         .select("content", F.explode(F.array("low", "high")).alias("other"))
