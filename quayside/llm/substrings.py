@@ -192,6 +192,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .where("low < high")
         .select("anchor", (F.col("runs") > MOST_RUNS).alias("crowded"))
     )
+    # As a stored table, so that the join below can split the runs of an anchor that very many texts share.
+    anchors = written(anchors, "shared-anchors")
     wanted = (
         runs.join(anchors, "anchor")
         .groupBy("doc", "digest")
