@@ -25,10 +25,12 @@ from quayside.llm.words import BLANKS_AND_PUNCTUATION, pieces, scan
 #: Half a passage, in words; a passage starts at every multiple of it.
 STEP = 16
 FEATURES = 1 << 13
-RANK = 96
-SKETCH = 112
+RANK = 72
+SKETCH = 88
+#: Words in more than this share of the blocks carry no weight.
+COMMON = 0.05
 #: Cosine from which a passage is a candidate, and the shares of item and answer that it must hold.
-LEAST_COSINE = 0.45
+LEAST_COSINE = 0.6
 LEAST_SHARE = 0.75
 LEAST_ANSWER_SHARE = 0.6
 #: Benchmark items that are broadcast together.
@@ -42,7 +44,9 @@ class Item(NamedTuple):
 
 
 class Blocks(NamedTuple):
-    """Texts in blocks of ``STEP`` words: hashed words, 0 beyond a text's end, and each block's text."""
+    """Texts in blocks of ``STEP`` words: each block's distinct hashed words, filled up with 0, and its text.
+
+    A word counts once in a block, or else texts that repeat words would dominate the latent space."""
 
     features: np.ndarray
     text: np.ndarray
@@ -56,14 +60,16 @@ def _blocks(words) -> Blocks:
     place = np.arange(len(words.hashes)) + np.repeat(before[:-1] * STEP - words.rows[:-1], counts)
     features = np.zeros(int(before[-1]) * STEP, dtype=np.uint16)
     features[place] = 1 + words.hashes % np.uint64(FEATURES - 1)
-    return Blocks(features.reshape(-1, STEP), np.repeat(np.arange(len(counts)), blocks))
+    features = np.sort(features.reshape(-1, STEP), axis=1)
+    features[:, 1:][features[:, 1:] == features[:, :-1]] = 0
+    return Blocks(features, np.repeat(np.arange(len(counts)), blocks))
 
 
 def _passages(blocks: Blocks, weights: np.ndarray) -> np.ndarray:
     """The weighted sum of each passage's words: a block and the next one of the same text."""
     sums = np.empty((len(blocks.text), weights.shape[1]), dtype=np.float32)
-    for low in range(0, len(sums), 2048):
-        np.sum(weights[blocks.features[low : low + 2048]], axis=1, out=sums[low : low + 2048])
+    for low in range(0, len(sums), 256):
+        np.sum(weights[blocks.features[low : low + 256]], axis=1, out=sums[low : low + 256])
     follows = np.flatnonzero(blocks.text[1:] == blocks.text[:-1])
     passages = sums.copy()
     passages[follows] += sums[follows + 1]
@@ -71,31 +77,46 @@ def _passages(blocks: Blocks, weights: np.ndarray) -> np.ndarray:
 
 
 def _scan(column: pa.Array):
-    return scan(column, BLANKS_AND_PUNCTUATION)
+    return scan(column, BLANKS_AND_PUNCTUATION, lower=True)
 
 
 def word_weights(texts: DataFrame) -> np.ndarray:
     """Inverse document frequencies of the hashed words over all blocks of ``texts`` (``text``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(FEATURES, dtype=np.int64)
+        found, total = np.zeros(FEATURES, dtype=np.int64), 0
         for batch in pieces(batches, "text"):
-            rows = np.sort(_blocks(_scan(batch.column("text"))).features, axis=1)
-            fresh = np.ones(rows.shape, dtype=bool)
-            fresh[:, 1:] = rows[:, 1:] != rows[:, :-1]
-            found += np.bincount(rows[fresh], minlength=FEATURES)
-            found[0] += len(rows) - np.count_nonzero(rows[:, 0] == 0)
+            blocks = _blocks(_scan(batch.column("text")))
+            found += np.bincount(blocks.features.ravel(), minlength=FEATURES)
+            total += len(blocks.text)
+        found[0] = total
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES)), pa.array(found)], ["feature", "blocks"])
 
     counts = texts.mapInArrow(count, "feature bigint, blocks bigint").groupBy("feature").agg(F.sum("blocks"))
     found = np.zeros(FEATURES)
     for feature, blocks in counts.collect():
         found[feature] = blocks
-    weights = np.log((found.max() + 1) / (found + 1))
-    weights[0] = 0
+    weights = np.log((found[0] + 1) / (found + 1))
+    weights[found > COMMON * found[0]] = 0
     return weights
 
 
+def _add_products(found: np.ndarray, blocks: Blocks, passages: np.ndarray, weighty: np.ndarray) -> None:
+    """Add each passage's row to the rows of all ``weighty`` words in the passage."""
+    # A block's words are in its own passage and in the one that the block before starts.
+    twice = passages.copy()
+    follows = np.flatnonzero(blocks.text[1:] == blocks.text[:-1])
+    twice[follows + 1] += passages[follows]
+    words = blocks.features.ravel() * weighty[blocks.features.ravel()]
+    order = np.argsort(words, kind="stable")
+    order = order[np.count_nonzero(words == 0) :]
+    firsts = np.flatnonzero(np.diff(words[order].astype(np.int32), prepend=-1))
+    for low in range(0, len(firsts), 64):
+        part = firsts[low : low + 64]
+        end = firsts[low + 64] if low + 64 < len(firsts) else len(order)
+        found[words[order[part]]] += np.add.reduceat(twice[order[part[0] : end] // STEP], part - part[0], axis=0)
+
+
 def latent_space(texts: DataFrame, weights: np.ndarray, rank: int = RANK, sketch: int = SKETCH) -> np.ndarray:
     """Map from hashed words to the leading singular directions of the passages of ``texts``.
 
@@ -104,7 +125,7 @@ def latent_space(texts: DataFrame, weights: np.ndarray, rank: int = RANK, sketch
     random = np.random.default_rng(7).standard_normal((FEATURES, sketch))
     weighted = (weights[:, None] * random).astype(np.float32)
     shared = texts.sparkSession.sparkContext.broadcast(weighted)
-    names = [f"c{i}" for i in range(sketch)]
+    names, weighty = [f"c{i}" for i in range(sketch)], weights > 0
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros((FEATURES, sketch), dtype=np.float32)
@@ -113,17 +134,7 @@ def latent_space(texts: DataFrame, weights: np.ndarray, rank: int = RANK, sketch
             if not len(blocks.text):
                 continue
             passages = _passages(blocks, shared.value)
-            # A block's words are in its own passage and in the one that the block before starts.
-            twice = passages.copy()
-            follows = np.flatnonzero(blocks.text[1:] == blocks.text[:-1])
-            twice[follows + 1] += passages[follows]
-            words = blocks.features.ravel()
-            order = np.argsort(words, kind="stable")
-            firsts = np.flatnonzero(np.diff(words[order].astype(np.int32), prepend=-1))
-            for low in range(0, len(firsts), 512):
-                part = firsts[low : low + 512]
-                end = firsts[low + 512] if low + 512 < len(firsts) else len(order)
-                found[words[order[part]]] += np.add.reduceat(twice[order[part[0] : end] // STEP], part - part[0], axis=0)
+            _add_products(found, blocks, passages, weighty)
         columns = [pa.array(np.arange(FEATURES)), *(pa.array(np.ascontiguousarray(c)) for c in found.T)]
         yield pa.RecordBatch.from_arrays(columns, ["feature", *names])
 
@@ -158,6 +169,9 @@ def _read_items(rows: list) -> tuple[list[Item], pa.Array]:
 
 def _holds(item: Item, words: np.ndarray) -> float:
     """The share of the item's words that ``words`` holds in order, or 0 if the answer is not among them."""
+    present = set(words.tolist())
+    if sum(map(present.__contains__, item.words.tolist())) < LEAST_SHARE * len(item.words):
+        return 0.0
     share = aligned(item.words, words, len(words) + len(item.words)) / len(item.words)
     if share < LEAST_SHARE:
         return 0.0
@@ -195,9 +209,9 @@ class Detector:
                 leaks: list[dict[int, float]] = [{} for _ in range(len(part))]
                 firsts = np.searchsorted(blocks.text, np.arange(len(part)))
                 passages = _unit(_passages(blocks, space.value))
-                for start in range(0, len(passages), 4096):
-                    near = np.argwhere(passages[start : start + 4096] @ queries.T >= LEAST_COSINE)
-                    for block, query in near.tolist():
+                for start in range(0, len(passages), 1024):
+                    near = np.flatnonzero((passages[start : start + 1024] @ queries.T).ravel() >= LEAST_COSINE)
+                    for block, query in zip(*(x.tolist() for x in np.divmod(near, len(queries)))):
                         row = int(blocks.text[block + start])
                         item = items[owners[query]]
                         if item.item in leaks[row]:
@@ -211,7 +225,7 @@ class Detector:
                 found += [[{"item": i, "share": s} for i, s in sorted(x.items())] for x in leaks]
             return pa.array(found, pa.list_(pa.struct([("item", pa.int64()), ("share", pa.float64())])))
 
-        return F.arrow_udf(search, "array<struct<item: bigint, share: double>>")(F.lower(text))
+        return F.arrow_udf(search, "array<struct<item: bigint, share: double>>")(text)
 
 
 def detector(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Detector:
@@ -220,7 +234,7 @@ def detector(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Detec
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; items without words or id are left out.
     Items are sent to the tasks in blocks of ``ITEM_BLOCK``."""
     context = docs.sparkSession.sparkContext
-    texts = docs.select(F.lower(text).alias("text"))
+    texts = docs.select(F.col(text).alias("text"))
     space = latent_space(texts, word_weights(texts))
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     rows = benchmark.where("item_id is not null").select(F.col("item_id").alias("item"), "text", answer.alias("answer"))

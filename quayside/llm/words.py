@@ -96,14 +96,14 @@ def scan(column: pa.Array, separators: bytes = BLANKS, lower: bool = False) -> W
 
     ``lower`` turns A-Z into a-z first."""
     data, offsets = text_bytes(column)
+    spelled = data.tobytes()
     if lower:
-        data = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)[data]
-    inside = np.ones(256, dtype=bool)
-    inside[np.frombuffer(separators, dtype=np.uint8)] = False
-    word = np.zeros(len(data) + 1, dtype=bool)
-    word[:-1] = inside[data]
+        spelled = spelled.lower()
+        data = np.frombuffer(spelled, dtype=np.uint8)
+    inside = bytes(b not in separators for b in range(256))
+    word = np.frombuffer(spelled.translate(inside) + b"\0", dtype=bool)
     fresh = np.ones(len(data) + 1, dtype=bool)
-    fresh[1:] = ~word[:-1]
+    np.logical_not(word[:-1], out=fresh[1:])
     fresh[offsets] = True
     starts = np.flatnonzero(word & fresh)
     ends = np.flatnonzero(word[:-1] & (fresh[1:] | ~word[1:])) + 1
