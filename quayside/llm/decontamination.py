@@ -25,12 +25,10 @@ from quayside.llm.words import BLANKS_AND_PUNCTUATION, pieces, scan
 #: Half a passage, in words; a passage starts at every multiple of it.
 STEP = 16
 FEATURES = 1 << 13
-RANK = 72
-SKETCH = 88
-#: Words in more than this share of the blocks carry no weight.
-COMMON = 0.05
+RANK = 112
+SKETCH = 128
 #: Cosine from which a passage is a candidate, and the shares of item and answer that it must hold.
-LEAST_COSINE = 0.6
+LEAST_COSINE = 0.5
 LEAST_SHARE = 0.75
 LEAST_ANSWER_SHARE = 0.6
 #: Benchmark items that are broadcast together.
@@ -97,17 +95,17 @@ def word_weights(texts: DataFrame) -> np.ndarray:
     for feature, blocks in counts.collect():
         found[feature] = blocks
     weights = np.log((found[0] + 1) / (found + 1))
-    weights[found > COMMON * found[0]] = 0
+    weights[0] = 0
     return weights
 
 
-def _add_products(found: np.ndarray, blocks: Blocks, passages: np.ndarray, weighty: np.ndarray) -> None:
-    """Add each passage's row to the rows of all ``weighty`` words in the passage."""
+def _add_products(found: np.ndarray, blocks: Blocks, passages: np.ndarray) -> None:
+    """Add each passage's row to the rows of all words in the passage."""
     # A block's words are in its own passage and in the one that the block before starts.
     twice = passages.copy()
     follows = np.flatnonzero(blocks.text[1:] == blocks.text[:-1])
     twice[follows + 1] += passages[follows]
-    words = blocks.features.ravel() * weighty[blocks.features.ravel()]
+    words = blocks.features.ravel()
     order = np.argsort(words, kind="stable")
     order = order[np.count_nonzero(words == 0) :]
     firsts = np.flatnonzero(np.diff(words[order].astype(np.int32), prepend=-1))
@@ -125,7 +123,7 @@ def latent_space(texts: DataFrame, weights: np.ndarray, rank: int = RANK, sketch
     random = np.random.default_rng(7).standard_normal((FEATURES, sketch))
     weighted = (weights[:, None] * random).astype(np.float32)
     shared = texts.sparkSession.sparkContext.broadcast(weighted)
-    names, weighty = [f"c{i}" for i in range(sketch)], weights > 0
+    names = [f"c{i}" for i in range(sketch)]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros((FEATURES, sketch), dtype=np.float32)
@@ -134,7 +132,7 @@ def latent_space(texts: DataFrame, weights: np.ndarray, rank: int = RANK, sketch
             if not len(blocks.text):
                 continue
             passages = _passages(blocks, shared.value)
-            _add_products(found, blocks, passages, weighty)
+            _add_products(found, blocks, passages)
         columns = [pa.array(np.arange(FEATURES)), *(pa.array(np.ascontiguousarray(c)) for c in found.T)]
         yield pa.RecordBatch.from_arrays(columns, ["feature", *names])
 
