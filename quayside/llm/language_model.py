@@ -29,6 +29,8 @@ END_UNIT = UNITS - 1
 KNOWN = 1 << 17
 DIMENSIONS = 32
 NOISE = 8.0
+#: How strongly the vectors are drawn to zero, against one observed pair; it matters for small corpora only.
+PRIOR = 6.0
 #: The word that ends every text. No word's hash is kept apart from it, as hashes are spread over 64 bits.
 END = np.int64(0)
 
@@ -145,6 +147,7 @@ def fit(pairs: np.ndarray, rounds: int = 120, step: float = 0.05) -> np.ndarray:
     contexts = pairs.sum(axis=1)
     seen = (pairs / max(pairs.sum(), 1)).astype(np.float32)
     drawn = (NOISE * np.outer(contexts / max(contexts.sum(), 1), noise)).astype(np.float32)
+    prior = np.float32(PRIOR / max(pairs.sum(), 1))
     offset = np.log(NOISE * noise).astype(np.float32)
     before = (random.standard_normal((UNITS, DIMENSIONS)) * 0.1).astype(np.float32)
     after = (random.standard_normal((UNITS, DIMENSIONS)) * 0.1).astype(np.float32)
@@ -155,7 +158,8 @@ def fit(pairs: np.ndarray, rounds: int = 120, step: float = 0.05) -> np.ndarray:
         told = before @ after.T + constant - offset
         real = 1 / (1 + np.exp(-np.clip(told, -30, 30)))
         error = seen * (1 - real) - drawn * real
-        for value, slope, mean, square in zip(values, (error @ after, error.T @ before, error.sum(axis=0)), means, squares):
+        slopes = (error @ after - prior * before, error.T @ before - prior * after, error.sum(axis=0))
+        for value, slope, mean, square in zip(values, slopes, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             value += step * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-9)
