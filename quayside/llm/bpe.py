@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.tables import read_table
+from quayside.llm.words import parts
 
 #: How byte-level BPE splits text before merging: contractions, letters, digits, other signs, white space.
 WORD_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 _NO_MERGE = np.int64(1 << 40)
 _codecs: dict[str, Codec] = {}
 
@@ -175,8 +176,8 @@ def encoded(text: Column | str, vocabulary) -> Column:
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
         codec, found = _codec(vocabulary), []
-        for low in range(0, len(column), 256):
-            found += codec.encode([t or "" for t in column[low : low + 256].to_pylist()])
+        for part in parts(column):
+            found += codec.encode([t or "" for t in part.to_pylist()])
         ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
         ids = np.frombuffer(b"".join(found), dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))

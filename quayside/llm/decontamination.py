@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.near_duplicates import aligned
 from quayside.llm.tables import read_table
-from quayside.llm.words import BLANKS_AND_PUNCTUATION, pieces, scan
+from quayside.llm.words import BLANKS_AND_PUNCTUATION, parts, pieces, scan
 
 #: Half a passage, in words; a passage starts at every multiple of it.
 STEP = 16
@@ -127,7 +127,7 @@ def latent_space(texts: DataFrame, weights: np.ndarray, rank: int = RANK, sketch
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros((FEATURES, sketch), dtype=np.float32)
-        for batch in pieces(batches, "text", 1 << 20):
+        for batch in pieces(batches, "text"):
             blocks = _blocks(_scan(batch.column("text")))
             if not len(blocks.text):
                 continue
@@ -200,8 +200,7 @@ class Detector:
         def search(column: pa.Array) -> pa.Array:
             items, queries, owners = shared.value
             found = []
-            for low in range(0, len(column), 200):
-                part = column[low : low + 200]
+            for part in parts(column):
                 words = _scan(part)
                 blocks = _blocks(words)
                 leaks: list[dict[int, float]] = [{} for _ in range(len(part))]

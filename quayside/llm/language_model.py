@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.tables import read_table, written
-from quayside.llm.words import mixed, pieces, scan
+from quayside.llm.words import mixed, parts, pieces, scan
 
 #: Words that are units of their own; the other words share 255 units, and the end of a text is one.
 FREQUENT = 768
@@ -58,7 +58,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     The end of each text counts as a word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", 8 << 20):
+        for batch in pieces(batches, "text", 2 << 20):
             words = scan(batch.column("text"), lower=True)
             keys, first, counts = _summed(words.hashes.view(np.int64), np.ones(len(words.hashes), np.int64))
             units = _shared_units(words)[first]
@@ -173,8 +173,8 @@ SCORED = "doc bigint, n_tokens bigint, n_known bigint, base double, model double
 
 def _scored(shared) -> Column:
     def score(text: pa.Array) -> pa.Array:
-        parts = [_score(text[low : low + 500], *shared.value) for low in range(0, len(text), 500)]
-        return pa.concat_arrays(parts) if parts else _score(text, *shared.value)
+        found = [_score(part, *shared.value) for part in parts(text)]
+        return pa.concat_arrays(found) if found else _score(text, *shared.value)
 
     kind = "struct<n_tokens: bigint, n_known: bigint, base: double, model: double, rare: array<bigint>>"
     return F.arrow_udf(score, kind)("text")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.tables import read_table, written
-from quayside.llm.words import BLANKS_AND_PUNCTUATION, Words, mixed, pieces, scan, shingles
+from quayside.llm.words import BLANKS_AND_PUNCTUATION, Words, mixed, parts, pieces, scan, shingles
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -40,7 +40,7 @@ def _content(words: Words) -> np.ndarray:
 
 
 def _contents(column: pa.Array) -> pa.Array:
-    found = [_content(_words(column[low : low + 500])) for low in range(0, len(column), 500)]
+    found = [_content(_words(part)) for part in parts(column)]
     return pa.array(np.concatenate(found) if found else np.zeros(0, np.int64))
 
 
@@ -127,8 +127,9 @@ def similar(left: np.ndarray, right: np.ndarray, least: float = SIMILARITY) -> b
 
 def _verified(left: pa.Array, right: pa.Array) -> pa.Array:
     found = []
-    for low in range(0, len(left), 100):
-        one, two = _words(left[low : low + 100]), _words(right[low : low + 100])
+    for part in parts(left):
+        low = len(found)
+        one, two = _words(part), _words(right[low : low + len(part)])
         found += [
             similar(shingles(one.hashes[one.of(i)], SHINGLE), shingles(two.hashes[two.of(i)], SHINGLE))
             for i in range(len(one.rows) - 1)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.tables import read_table
-from quayside.llm.words import BLANKS, BLANKS_AND_PUNCTUATION, mixed, scan, text_bytes
+from quayside.llm.words import BLANKS, BLANKS_AND_PUNCTUATION, mixed, parts, scan, text_bytes
 
 #: Signs that prose seldom holds.
 SYMBOLS = b"#$%&*+<=>@\\^_`{|}~"
@@ -104,7 +104,7 @@ def _flags(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _patterns(column: pa.Array) -> pa.Array:
     """Each text's flags as the bits of one integer."""
-    found = [_flags(column[low : low + 500])[0] @ (1 << np.arange(len(LABELLERS))) for low in range(0, len(column), 500)]
+    found = [_flags(part)[0] @ (1 << np.arange(len(LABELLERS))) for part in parts(column)]
     return pa.array(np.concatenate(found) if found else [], pa.int64())
 
 
@@ -187,7 +187,7 @@ def quality_score(docs: DataFrame, text: str = "text", most: int = TRAINING_DOCU
     share = int(min(1.0, most / counts.sum()) * (1 << 20))
 
     def features(column: pa.Array) -> pa.Array:
-        found = [_flags(column[low : low + 500])[1:] for low in range(0, len(column), 500)]
+        found = [_flags(part)[1:] for part in parts(column)]
         ends = np.cumsum([0, *(n for _, rows in found for n in np.diff(rows))], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([f for f, _ in found])))
 
@@ -204,7 +204,7 @@ def quality_score(docs: DataFrame, text: str = "text", most: int = TRAINING_DOCU
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
     def score(column: pa.Array) -> pa.Array:
-        found = [shared.value.score(*_flags(column[low : low + 500])) for low in range(0, len(column), 500)]
+        found = [shared.value.score(*_flags(part)) for part in parts(column)]
         return pa.array(np.concatenate(found) if found else [], pa.float64())
 
     return F.arrow_udf(score, "double")(text)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.tables import read_table, written
-from quayside.llm.words import _power_table, mixed, pieces, scan
+from quayside.llm.words import _power_table, mixed, parts, pieces, scan
 
 WINDOW = 50
 GROUP = 10
@@ -202,7 +202,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-        for batch in pieces(batches, "text", 1 << 20):
+        for batch in pieces(batches, "text"):
             columns = list(zip(*_spelled(batch, window))) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -244,10 +244,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
     """Texts without the words in ``spans``, with their word counts."""
     kept, counts, removed = [], [], []
-    for low in range(0, len(text), 200):
-        part = text[low : low + 200]
-        words = scan(part)
-        for i, (value, cuts) in enumerate(zip(part, spans[low : low + 200])):
+    for part in parts(text):
+        words, low = scan(part), len(kept)
+        for i, (value, cuts) in enumerate(zip(part, spans[low : low + len(part)])):
             own = words.of(i)
             count = own.stop - own.start
             counts.append(count)

@@ -20,6 +20,9 @@ BLANKS = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: Blanks and ASCII punctuation, for comparisons that ignore punctuation.
 BLANKS_AND_PUNCTUATION = BLANKS + string.punctuation.encode()
 
+#: Text that is worked on at once. The arrays over it take some tens of times its size.
+PART_BYTES = 1 << 20
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BLOCK = 1 << 18
 _powers: dict[str, np.ndarray] = {}
@@ -110,17 +113,29 @@ def scan(column: pa.Array, separators: bytes = BLANKS, lower: bool = False) -> W
     return Words(data, starts, ends, _hashes(data, starts, ends), np.searchsorted(starts, offsets))
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each piece holds about ``most_bytes`` of ``column``, one row at least."""
+def parts(column: pa.Array, most_bytes: int = PART_BYTES) -> Iterator[pa.Array]:
+    """Cut a text column so that each part holds about ``most_bytes``, one row at least."""
+    sizes = pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False)
+    filled = np.cumsum(sizes, dtype=np.int64)
+    low = 0
+    while low < len(filled):
+        before = filled[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(filled, before + most_bytes, side="right")))
+        yield column[low:high]
+        low = high
+
+
+def pieces(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each piece holds about ``most_bytes`` of ``column``, one row at least.
+
+    Between batches, memory that Arrow no longer needs goes back to the system."""
     for batch in batches:
-        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-        filled = np.cumsum(sizes, dtype=np.int64)
         low = 0
-        while low < len(filled):
-            before = filled[low - 1] if low else 0
-            high = max(low + 1, int(np.searchsorted(filled, before + most_bytes, side="right")))
-            yield batch.slice(low, high - low)
-            low = high
+        for part in parts(batch.column(column), most_bytes):
+            yield batch.slice(low, len(part))
+            low += len(part)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
