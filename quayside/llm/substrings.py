@@ -215,7 +215,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .mapInArrow(spell, "route bigint, segment bigint, doc bigint, digest bigint, start int, words binary"),
         "repeated-runs",
     )
-    distinct = found.groupBy("route", "segment").agg(F.min("doc").alias("first"), F.min("words").alias("words"))
+    distinct = found.groupBy("route", "segment").agg(
+        F.min("doc").alias("first"), F.max("doc").alias("last"), F.min("words").alias("words")
+    )
+    # A single window is its own route; if it occurs in one document only, it repeats nothing.
+    distinct = distinct.where("route != segment or first < last").drop("last")
     shards = 1 + found.count() * (window + 20) // SHARD_WORDS
     spans = (
         distinct.groupBy(F.pmod("route", F.lit(shards)).alias("shard"))
