@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 
 # Exactly dd-MM-yy, two digits per field.
-DDMMYY_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{2}$"
+DDMMYY_PATTERN = r"\A[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
 
 SECONDS_PER_DAY = 86400
 HALF_DAY = 43200

@@ -136,7 +136,7 @@ def approx_distinct_employees(landed_files: DataFrame, staff_rows: DataFrame, lg
     rows = tabular_staff_rows(landed_files, staff_rows)
     return rows.groupBy("object_name").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("employee_id", lg_k)), F.lit(0)).cast("double").alias(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "employee_id"), lg_k)), F.lit(0)).cast("double").alias(
             "approx_employees"
         ),
     )

@@ -66,10 +66,14 @@ def supported_deliveries(landed_files: DataFrame, keep: list[str] | None = None)
 def json_object_line(line: Column) -> Column:
     """True when the line is one complete JSON object."""
     stripped = strip_outer_space(line)
+    # As an array, a line with anything after its object either fails to parse or has a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    alone = {name: F.try_variant_get(listed, f"$[{i}]", "variant") for i, name in enumerate(("first", "second"))}
     return (
         stripped.startswith("{")
         & stripped.endswith("}")
-        & F.try_parse_json(line).isNotNull()
+        & alone["first"].isNotNull()
+        & alone["second"].isNull()
     )
 
 
@@ -80,10 +84,18 @@ def xml_element_fields(line: Column, fields: list[str]) -> Column:
     return F.from_xml(
         line,
         schema,
-        {"mode": "PERMISSIVE", "rowTag": XML_ROW_TAG, "columnNameOfCorruptRecord": "_corrupt_record"},
+        {"mode": "PERMISSIVE", "rowTag": XML_ROW_TAG, "columnNameOfCorruptRecord": "_corrupt_record", "ignoreSurroundingSpaces": "false"},
     )
 
 
+def json_value_text(line: Column, field: str) -> Column:
+    """A field of a JSON object as text, with all digits as written; a number
+    in exponent form gives null."""
+    parsed = F.try_parse_json(line)
+    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant"))
+    return F.when(kind != "DOUBLE", F.try_variant_get(parsed, f"$.{field}", "string"))
+
+
 def is_line_record(fmt: Column, line: Column) -> Column:
     """Which physical lines are records: non-empty json lines (malformed ones
     included) and xml lines opening an employee element."""
@@ -102,7 +114,7 @@ def line_balance_text(fmt: Column, line: Column, balance_column: str) -> Column:
     return (
         F.when(
             (fmt == "json") & json_object_line(line),
-            F.get_json_object(line, f"$.{balance_column}"),
+            json_value_text(line, balance_column),
         )
         .when(
             (fmt == "xml") & xml["_corrupt_record"].isNull(),
@@ -141,7 +153,7 @@ def _plain_measures(rows: DataFrame, value: Column) -> DataFrame:
 def staff_measures(staff_rows: DataFrame, balance_column: str = "salary", with_distinct: bool = True) -> DataFrame:
     """Per tabular delivery: records and balance totals, and with
     ``with_distinct`` also distinct records and the totals over them."""
-    value = plain_decimal(balance_column, 28, 6)
+    value = plain_decimal(balance_column, 38, 6)
     if not with_distinct:
         return _plain_measures(staff_rows, value)
     grouped = staff_rows.groupBy("file_id", *STAFF_PAYLOAD).agg(F.count(F.lit(1)).alias("copies"))
@@ -160,7 +172,7 @@ def line_measures(
         line_deliveries.select("file_id", "format"), "file_id"
     )
     records = lines.where(is_line_record(F.col("format"), F.col("line")))
-    value = plain_decimal(line_balance_text(F.col("format"), F.col("line"), balance_column), 28, 6)
+    value = plain_decimal(line_balance_text(F.col("format"), F.col("line"), balance_column), 38, 6)
     if not with_distinct:
         return _plain_measures(records, value)
     grouped = records.groupBy("file_id", "format", "line").agg(F.count(F.lit(1)).alias("copies"))
@@ -208,13 +220,11 @@ def delivery_measures(
         F.coalesce("exact_total", total0).cast("decimal(38,2)").alias("exact_total"),
         F.coalesce("distinct_counted", zero_d).alias("written_counted"),
         F.coalesce("written_total", total0_d).cast("decimal(38,2)").alias("written_total"),
+        # Whole units are cut from the unrounded totals: 99.999 is 99.
+        F.coalesce("exact_total", total0).cast("bigint").alias("balance"),
+        F.coalesce("written_total", total0_d).cast("bigint").alias("written_balance"),
     )
-    return out.withColumns(
-        {
-            "balance": F.col("exact_total").cast("bigint"),
-            "written_balance": F.col("written_total").cast("bigint"),
-        }
-    )
+    return out
 
 
 def delivery_row_counts(landed_files: DataFrame, staff_rows: DataFrame, text_lines: DataFrame) -> DataFrame:

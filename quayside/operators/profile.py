@@ -252,7 +252,7 @@ def hll_distinct(c: str, lg_k: int = 14) -> Column:
     """Distinct non-null values of ``c`` estimated with a mergeable
     HyperLogLog sketch (relative standard error about 1.04 / sqrt(2^lg_k));
     small cardinalities are counted almost exactly."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(c).cast("string")), lg_k))
 
 
 def profile_columns_approx(df: DataFrame, columns: list[str], lg_k: int = 14) -> DataFrame:
