@@ -122,6 +122,11 @@ class Codec:
             self.words, self.spaced = {}, {}
         cut = [t.split(" ") for t in texts]
         new = list(set(chain.from_iterable(p[1:] for p in cut)).difference(self.spaced))
+        # A space and plain letters are one word: most pieces need no pattern.
+        plain = [p for p in new if p.isascii() and p.isalpha()]
+        if plain:
+            self.spaced.update(zip(plain, self.merge([b" " + p.encode() for p in plain])))
+            new = [p for p in new if p not in self.spaced]
         whole = [not p or p[0].isspace() or p[-1].isspace() for p in new]
         inner = [[] if odd else self.pattern.findall(" " + p) for p, odd in zip(new, whole)]
         heads = [self.pattern.findall(p[0]) for p in cut]
@@ -168,6 +173,16 @@ def read_vocabulary(spark: SparkSession, path: str | None = None):
         return spark.sparkContext.broadcast(file.read())
 
 
+def _encoded(codec: Codec, column: pa.Array) -> list[bytes]:
+    """Ids of each text of a column, as the bytes of 32-bit integers."""
+    return list(chain.from_iterable(codec.encode([t or "" for t in part.to_pylist()]) for part in parts(column)))
+
+
+def _id_lists(found: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+
+
 def encoded(text: Column | str, vocabulary) -> Column:
     """Token ids of ``text``; null and empty texts have none.
 
@@ -175,16 +190,26 @@ def encoded(text: Column | str, vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        codec, found = _codec(vocabulary), []
-        for part in parts(column):
-            found += codec.encode([t or "" for t in part.to_pylist()])
-        ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
-        ids = np.frombuffer(b"".join(found), dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
+        return _id_lists(_encoded(_codec(vocabulary), column))
 
     return encode(text)
 
 
+def round_trip(text: Column | str, vocabulary) -> Column:
+    """The token ids of ``text`` and the text they spell, as fields ``ids`` and ``decoded``.
+
+    One call does both: Spark would encode twice for :func:`decoded` on top of :func:`encoded`."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(column: pa.Array) -> pa.Array:
+        codec = _codec(vocabulary)
+        found = _encoded(codec, column)
+        spelled = [codec.decode(np.frombuffer(ids, dtype=np.int32).tolist()) for ids in found]
+        return pa.StructArray.from_arrays([_id_lists(found), pa.array(spelled, pa.string())], ["ids", "decoded"])
+
+    return both(text)
+
+
 def decoded(ids: Column | str, vocabulary) -> Column:
     """The text that token ids spell; null ids spell an empty text, broken UTF-8 becomes U+FFFD."""
 
@@ -203,8 +228,8 @@ def token_digests(spark: SparkSession, tables_dir: str, vocabulary_path: str | N
     vocabulary = read_vocabulary(spark, vocabulary_path)
     documents = read_table(spark, tables_dir, "documents")
     return (
-        documents.select("doc_id", encoded("text", vocabulary).alias("ids"))
-        .select("doc_id", "ids", decoded("ids", vocabulary).alias("decoded"))
+        documents.select("doc_id", round_trip("text", vocabulary).alias("coded"))
+        .select("doc_id", "coded.ids", "coded.decoded")
         .select(
             "doc_id",
             F.size("ids").cast("long").alias("n_tokens"),

@@ -49,9 +49,11 @@ def test_bpe_matches_the_tokenizers_library(spark):
     shared = bpe.read_vocabulary(spark, file)
     rows = spark.createDataFrame(list(enumerate(TEXTS)), "i int, text string")
     rows = rows.withColumn("ids", bpe.encoded("text", shared)).withColumn("back", bpe.decoded("ids", shared))
+    rows = rows.withColumn("both", bpe.round_trip("text", shared))
     for row in rows.collect():
         assert row["ids"] == expected[row["i"]].ids
         assert row["back"] == (TEXTS[row["i"]] or "")
+        assert (row["both"]["ids"], row["both"]["decoded"]) == (row["ids"], row["back"])
 
 
 def test_token_files_in_blocks_of_any_size(spark, tmp_path):
