@@ -3,7 +3,8 @@
 Each is an append-only Parquet table under an audit folder, written once per
 job step with all of that step's rows, never row by row.  A ``Started`` row
 is appended before the work and the closing row after it, so a lone
-``Started`` row marks an interrupted run.
+``Started`` row marks an interrupted run.  A run repeated under its own id
+adds only the rows that its earlier attempt did not log.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.runlog import whole_seconds_between
 from quayside.schemas import ERROR_LOG_SCHEMA, RULE_LOG_SCHEMA, RUN_STATS_SCHEMA
+from quayside.session import path_exists
 
 
 def _conform(df: DataFrame, schema) -> DataFrame:
@@ -32,15 +34,29 @@ def append_rule_log(rows: DataFrame, audit: str) -> None:
     _conform(rows, RULE_LOG_SCHEMA).write.mode("append").parquet(f"{audit}/rule_log")
 
 
-def append_run_stats(rows: DataFrame, audit: str) -> None:
-    """Append run-statistics rows."""
-    _conform(rows, RUN_STATS_SCHEMA).write.mode("append").parquet(f"{audit}/run_stats")
+def _not_logged(rows: DataFrame, path: str, keys: list[str], of_run: Column) -> DataFrame:
+    """``rows`` without those whose ``keys`` the run has already logged at ``path``."""
+    spark = rows.sparkSession
+    if not path_exists(spark, path):
+        return rows
+    return rows.join(spark.read.parquet(path).where(of_run).select(*keys), keys, "left_anti")
 
 
-def append_errors(rows: DataFrame, audit: str) -> None:
-    """Append error-log rows."""
+def append_run_stats(rows: DataFrame, audit: str, run_id: str | None = None) -> None:
+    """Append run-statistics rows; with ``run_id``, only those that this run has not logged yet."""
+    path, rows = f"{audit}/run_stats", _conform(rows, RUN_STATS_SCHEMA)
+    if run_id is not None:
+        rows = _not_logged(rows, path, ["job_run_id", "status"], F.col("job_run_id").startswith(run_id))
+    _conform(rows, RUN_STATS_SCHEMA).write.mode("append").parquet(path)
+
+
+def append_errors(rows: DataFrame, audit: str, run_id: str | None = None) -> None:
+    """Append error-log rows; with ``run_id``, only those that this run has not logged yet."""
+    path = f"{audit}/error_log"
+    if run_id is not None:
+        rows = _not_logged(rows, path, ["error_id"], F.col("object_run_id") == run_id)
     keep = ["file_id"] if "file_id" in rows.columns else []
-    rows.select(*keep, *[f.name for f in ERROR_LOG_SCHEMA.fields]).write.mode("append").parquet(f"{audit}/error_log")
+    rows.select(*keep, *[f.name for f in ERROR_LOG_SCHEMA.fields]).write.mode("append").parquet(path)
 
 
 def run_stats_rows(
