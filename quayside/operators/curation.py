@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.values import ddmmyy_to_date, plain_decimal, plain_decimal_text
-from quayside.operators.deliveries import tabular_staff_rows
+from quayside.operators.deliveries import distinct_records, tabular_staff_rows, valid_deliveries
 from quayside.schemas import STAFF_PAYLOAD
 
 STAFF_COLUMNS = ["file_id", *STAFF_PAYLOAD]
@@ -75,7 +75,7 @@ def curated_rows(landed_files: DataFrame, staff_rows: DataFrame, pivot_year: int
     """Curated rows of every valid tabular delivery, with delivery columns
     (``source``, ``file_name``, ``stamp``) and zero-padded hour parts."""
     rows = tabular_staff_rows(landed_files, staff_rows)
-    distinct = rows.select(*STAFF_COLUMNS, "source", "file_name", "stamp").distinct()
+    distinct = distinct_records(rows, [*STAFF_COLUMNS, "source", "file_name", "stamp"])
     return distinct.select(
         *[standardized_hire_date(pivot_year).alias(c) if c == "hire_date" else F.col(c) for c in STAFF_COLUMNS],
         "source",
@@ -96,12 +96,8 @@ def reject_counts(landed_files: DataFrame, staff_rows: DataFrame, curated: DataF
 
     ``curated`` is the curated output (read back after the write when there
     is one); by default the curated rows are derived here."""
-    from quayside.operators.deliveries import valid_deliveries
-
     deliveries = valid_deliveries(landed_files).where(F.col("format").isin("csv", "parquet")).select("file_id")
-    read = staff_rows.join(deliveries, "file_id", "left_semi").groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("source_count")
-    )
+    read = staff_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("source_count"))
     cur = curated if curated is not None else curated_rows(landed_files, staff_rows)
     written = cur.groupBy("file_id").agg(F.count(F.lit(1)).alias("target_count"))
     out = deliveries.join(read, "file_id", "left").join(written, "file_id", "left")
@@ -116,9 +112,9 @@ def cross_delivery_duplicates(landed_files: DataFrame, staff_rows: DataFrame) ->
     Rows are first folded per (object, payload, delivery), then per
     (object, payload); only counts travel to the per-object fold."""
     rows = tabular_staff_rows(landed_files, staff_rows)
-    per_delivery = rows.groupBy("object_name", *STAFF_PAYLOAD, "file_id").agg(F.count(F.lit(1)).alias("n"))
+    per_delivery = distinct_records(rows, ["object_name", *STAFF_PAYLOAD, "file_id"])
     per_row = per_delivery.groupBy("object_name", *STAFF_PAYLOAD).agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("deliveries")
+        F.sum("copies").alias("n"), F.count(F.lit(1)).alias("deliveries")
     )
     return per_row.groupBy("object_name").agg(
         F.sum("n").alias("rows"),

@@ -123,11 +123,21 @@ def line_balance_text(fmt: Column, line: Column, balance_column: str) -> Column:
     )
 
 
-def _measure_groups(grouped: DataFrame, value: Column) -> DataFrame:
-    """Fold (file_id, record, copies) groups into per-delivery measures."""
+def distinct_records(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct combinations of ``columns`` with their number of ``copies``.
+
+    The whole record is one grouping key, so it is always hashed whole, also
+    where a join has already partitioned the rows by ``file_id``: a delivery
+    holding a large share of all rows spreads over all tasks."""
+    grouped = rows.groupBy(F.struct(*columns).alias("record")).agg(F.count(F.lit(1)).alias("copies"))
+    return grouped.select("record.*", "copies")
+
+
+def _measure_groups(grouped: DataFrame, value: Column, keys: list[str]) -> DataFrame:
+    """Fold (keys, record, copies) groups into measures per ``keys``."""
     v = value
     copies = F.col("copies")
-    return grouped.groupBy("file_id").agg(
+    return grouped.groupBy(*keys).agg(
         F.sum(copies).alias("records"),
         F.count(F.lit(1)).alias("distinct_records"),
         F.sum(F.when(v.isNotNull(), copies).otherwise(0)).alias("counted"),
@@ -137,10 +147,10 @@ def _measure_groups(grouped: DataFrame, value: Column) -> DataFrame:
     )
 
 
-def _plain_measures(rows: DataFrame, value: Column) -> DataFrame:
-    """Per-delivery counts and totals without de-duplication: one partial
+def _plain_measures(rows: DataFrame, value: Column, keys: list[str]) -> DataFrame:
+    """Counts and totals per ``keys`` without de-duplication: one partial
     aggregate per task, so only one small row per delivery is shuffled."""
-    return rows.groupBy("file_id").agg(
+    return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("records"),
         F.lit(None).cast("bigint").alias("distinct_records"),
         F.count(value).alias("counted"),
@@ -155,9 +165,8 @@ def staff_measures(staff_rows: DataFrame, balance_column: str = "salary", with_d
     ``with_distinct`` also distinct records and the totals over them."""
     value = plain_decimal(balance_column, 38, 6)
     if not with_distinct:
-        return _plain_measures(staff_rows, value)
-    grouped = staff_rows.groupBy("file_id", *STAFF_PAYLOAD).agg(F.count(F.lit(1)).alias("copies"))
-    return _measure_groups(grouped, value)
+        return _plain_measures(staff_rows, value, ["file_id"])
+    return _measure_groups(distinct_records(staff_rows, ["file_id", *STAFF_PAYLOAD]), value, ["file_id"])
 
 
 def line_measures(
@@ -167,16 +176,29 @@ def line_measures(
     distinct record lines and the totals over them.
 
     ``line_deliveries`` holds ``file_id`` and ``format`` of the deliveries
-    whose lines count."""
-    lines = text_lines.select("file_id", "line").join(
-        line_deliveries.select("file_id", "format"), "file_id"
+    whose lines count.  Lines are measured before they meet it, apart by
+    whether they open an XML element, so only small rows are joined."""
+    keys = ["file_id", "element"]
+    lines = text_lines.where(F.col("line") != "").select(
+        "file_id", is_line_record(F.lit("xml"), F.col("line")).alias("element"), "line"
+    )
+    like = F.when(F.col("element"), "xml").otherwise("json")
+    value = plain_decimal(line_balance_text(like, F.col("line"), balance_column), 38, 6)
+    if with_distinct:
+        measured = _measure_groups(distinct_records(lines, [*keys, "line"]), value, keys)
+    else:
+        measured = _plain_measures(lines, value, keys)
+    # A json delivery counts a stray element as a malformed record; an xml delivery counts elements alone.
+    is_json = F.col("format") == "json"
+    found = measured.join(line_deliveries.select("file_id", "format"), "file_id").where(is_json | F.col("element"))
+    readable = ~(is_json & F.col("element"))
+    return found.groupBy("file_id").agg(
+        *[F.sum(c).alias(c) for c in ("records", "distinct_records")],
+        *[
+            F.sum(F.when(readable, F.col(c))).alias(c)
+            for c in ("counted", "exact_total", "distinct_counted", "written_total")
+        ],
     )
-    records = lines.where(is_line_record(F.col("format"), F.col("line")))
-    value = plain_decimal(line_balance_text(F.col("format"), F.col("line"), balance_column), 38, 6)
-    if not with_distinct:
-        return _plain_measures(records, value)
-    grouped = records.groupBy("file_id", "format", "line").agg(F.count(F.lit(1)).alias("copies"))
-    return _measure_groups(grouped, value)
 
 
 def delivery_measures(
@@ -199,10 +221,9 @@ def delivery_measures(
     written_total, written_balance."""
     deliveries = supported_deliveries(landed_files, keep)
     ids = deliveries.select("file_id", "format")
-    tabular = staff_measures(
-        staff_rows.join(ids.where(F.col("format").isin(TABULAR_FORMATS)), "file_id", "left_semi"),
-        balance_column,
-        with_distinct,
+    # Records are measured before they meet the listing, so only one small row per delivery is joined.
+    tabular = staff_measures(staff_rows, balance_column, with_distinct).join(
+        ids.where(F.col("format").isin(TABULAR_FORMATS)), "file_id", "left_semi"
     )
     lines = line_measures(text_lines, ids.where(F.col("format").isin(LINE_FORMATS)), balance_column, with_distinct)
     measures = tabular.unionByName(lines)

@@ -143,6 +143,17 @@ def missing_objects(landed_files: DataFrame, contracts: DataFrame) -> DataFrame:
     return contracts.select("object_name").distinct().join(delivered, "object_name", "left_anti")
 
 
+# What a delivery's records are measured by, with the columns' types.
+MEASURES = {
+    "records": "bigint",
+    "distinct_records": "bigint",
+    "exact_total": "decimal(38,2)",
+    "balance": "bigint",
+    "written_total": "decimal(38,2)",
+    "written_balance": "bigint",
+}
+
+
 def delivery_manifest(
     landed_files: DataFrame,
     staff_rows: DataFrame,
@@ -151,28 +162,25 @@ def delivery_manifest(
     contracts: DataFrame,
     balance_column: str = "salary",
     with_distinct: bool = True,
+    with_measures: bool = True,
 ) -> DataFrame:
     """The table every rule reads: one row per valid delivery (measures null
     for unsupported formats) plus one row per contracted object that never
     delivered, with its chosen declaration and contract.  ``with_distinct``
-    adds the measures over distinct records that rules 8 and 9 compare.
+    adds the measures over distinct records that rules 8 and 9 compare;
+    without ``with_measures`` all measures are null and no record is read.
 
     Extra columns beyond the published manifest (``declared_size``,
     ``expected_size``, ``distinct_records``, ``written_balance``, ``stamp``,
     ...) feed the rules."""
-    valid = valid_deliveries(landed_files)
-    measured = delivery_measures(landed_files, staff_rows, text_lines, balance_column, with_distinct=with_distinct).select(
-        "file_id",
-        "records",
-        "distinct_records",
-        "exact_total",
-        "balance",
-        "written_total",
-        "written_balance",
-    )
-    delivered = valid.select(
+    delivered = valid_deliveries(landed_files).select(
         "file_id", "file_name", "object_name", "format", "source", "stamp", "partition_path"
-    ).join(measured, "file_id", "left")
+    )
+    if with_measures:
+        measured = delivery_measures(landed_files, staff_rows, text_lines, balance_column, with_distinct=with_distinct)
+        delivered = delivered.join(measured.select("file_id", *MEASURES), "file_id", "left")
+    else:
+        delivered = delivered.withColumns({name: F.lit(None).cast(kind) for name, kind in MEASURES.items()})
     absent = missing_objects(landed_files, contracts)
     rows = delivered.unionByName(absent, allowMissingColumns=True)
     return with_expectations(rows, declared, contracts)

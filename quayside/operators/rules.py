@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from quayside.functions.values import hhmmss, seconds_of_day, signed_day_offset, truncate_decimal
 from quayside.operators.jobs import RULE_IDS, resolved_job_rules, rule_assignments, rule_name_column
 
+# Rules that compare control tables alone; the others measure a delivery's records.
+CONTROL_TABLE_RULES = {4, 5, 6, 7}
+
 AUDIT_SOURCE = "AuditTable"
 CONTRACT_TARGET = "FileMetaDataTable"
 
@@ -205,11 +208,8 @@ def rule_results(
     return m.select(*keys, F.inline(F.array(*chosen)))
 
 
-def single_rule(manifest: DataFrame, declared: DataFrame, rule_id: int, scale: int = 0) -> DataFrame:
-    """One rule's result per manifest row: the per-rule report."""
-    return rule_results(manifest, declared, scale=scale, rule_ids=[rule_id]).select(
-        "object_name", "file_id", "status", "source_value", "target_value", "reason"
-    )
+# What the report of a single rule shows of its results.
+SINGLE_RULE_COLUMNS = ["object_name", "file_id", "status", "source_value", "target_value", "reason"]
 
 
 def reconcile(manifest: DataFrame, declared: DataFrame, scale: int = 0) -> DataFrame:

@@ -6,6 +6,8 @@ Each function takes a session and the folder holding the estate tables
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from quayside.operators import deliveries as dl
 from quayside.operators import expectations as ex
 from quayside.operators import jobs as jb
 from quayside.operators import rules as rl
-from quayside.session import read_table
+from quayside.session import new_run_dir, read_table
+from quayside.sinks.audit import append_rule_log
 
 
 class Estate:
@@ -28,7 +31,9 @@ class Estate:
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
 
-    def manifest(self, balance_column: str = "salary", with_distinct: bool = True) -> DataFrame:
+    def manifest(
+        self, balance_column: str = "salary", with_distinct: bool = True, with_measures: bool = True
+    ) -> DataFrame:
         return ex.delivery_manifest(
             self.landed_files,
             self.staff_rows,
@@ -37,14 +42,24 @@ class Estate:
             self.feed_contracts,
             balance_column,
             with_distinct,
+            with_measures,
         )
 
     def rule_results(self, scale: int = 0, lake_label: str = "ADLS", rule_ids=None) -> DataFrame:
-        # Distinct-record measures are computed only when rules 8 or 9 run.
-        post = rule_ids is None or bool({8, 9} & set(rule_ids))
-        return rl.rule_results(
-            self.manifest(with_distinct=post), self.declared_deliveries, scale, lake_label, rule_ids
+        # Records are read only for rules that compare them, and their distinct ones only for rules 8 and 9.
+        wanted = set(rule_ids or rl.RULE_IDS)
+        manifest = self.manifest(
+            with_distinct=bool(wanted & {8, 9}), with_measures=not wanted <= rl.CONTROL_TABLE_RULES
         )
+        return rl.rule_results(manifest, self.declared_deliveries, scale, lake_label, rule_ids)
+
+    def job_log(self, job_name: str, lake_label: str = "ADLS", created_time=None, created_by=None) -> DataFrame:
+        """Rule-log rows of one job, evaluating only the rules it has."""
+        assigned = jb.resolved_job_rules(self.etl_jobs, self.job_rules, job_name)
+        rule_ids = sorted(r["rule_id"] for r in assigned.collect())  # nine at most
+        # Without a rule the log is empty, whichever rule is evaluated: take one that reads no records.
+        results = self.rule_results(lake_label=lake_label, rule_ids=rule_ids or [4])
+        return rl.job_rule_log(results, self.etl_jobs, self.job_rules, job_name, created_time, created_by)
 
 
 def parse_delivery_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,8 +122,7 @@ def assigned_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _single_rule(spark: SparkSession, tables_dir: str, rule_id: int, scale: int = 0) -> DataFrame:
     e = Estate(spark, tables_dir)
-    manifest = e.manifest(with_distinct=rule_id in (8, 9))
-    return rl.single_rule(manifest, e.declared_deliveries, rule_id, scale)
+    return e.rule_results(scale, rule_ids=[rule_id]).select(*rl.SINGLE_RULE_COLUMNS)
 
 
 def rule_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,18 +181,27 @@ def validate_job_deliveries(
     tables_dir: str,
     job_name: str = "hr_file_landing",
     lake_label: str = "ADLS",
+    audit: str | None = None,
+    created_time: dt.datetime | None = None,
+    created_by: str = "quayside",
 ) -> DataFrame:
-    """Rule-log rows of one job: every assigned rule for every manifest row."""
-    e = Estate(spark, tables_dir)
-    log = rl.job_rule_log(e.rule_results(lake_label=lake_label), e.etl_jobs, e.job_rules, job_name)
-    return log.select(*rl.VALIDATION_COLUMNS)
+    """Rule-log rows of one job: every assigned rule for every manifest row.
+
+    The rows are appended to the rule log in ``audit``, by default a folder
+    of this run."""
+    stamp = F.lit(created_time or dt.datetime.now()).cast("timestamp_ntz")
+    log = Estate(spark, tables_dir).job_log(job_name, lake_label, stamp, created_by)
+    run = new_run_dir(spark, "validation")
+    append_rule_log(log, run)
+    rows = spark.read.parquet(f"{run}/rule_log")
+    if audit is not None:
+        append_rule_log(rows, audit)
+    return rows.select(*rl.VALIDATION_COLUMNS)
 
 
 def rule_summary(spark: SparkSession, tables_dir: str, job_name: str = "hr_file_landing") -> DataFrame:
     """One ordered message line per delivery for a job's rule results."""
-    e = Estate(spark, tables_dir)
-    log = rl.job_rule_log(e.rule_results(), e.etl_jobs, e.job_rules, job_name)
-    return rl.rule_summary(log)
+    return rl.rule_summary(Estate(spark, tables_dir).job_log(job_name))
 
 
 def daily_job_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,7 +213,7 @@ def daily_job_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_volume_by_object(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries and records per logical object and stamp date."""
     e = Estate(spark, tables_dir)
-    m = dl.delivery_measures(e.landed_files, e.staff_rows, e.text_lines)
+    m = dl.delivery_measures(e.landed_files, e.staff_rows, e.text_lines, with_distinct=False)
     return m.groupBy("object_name", F.to_date("stamp").alias("stamp_date")).agg(
         F.count_distinct("file_id").alias("deliveries"),
         F.sum("records").alias("records"),

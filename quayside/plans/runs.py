@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.operators import lake as lk
 from quayside.operators import runlog as rg
 from quayside.plans.reconciliation import Estate
+from quayside.session import new_run_dir
+from quayside.sinks.audit import append_errors
+from quayside.sinks.files import stored
 
 
 def run_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,9 +28,16 @@ def error_log(
     tables_dir: str,
     object_run_id: str = "run-0",
     execution_run_id: str = "exec-0",
+    audit: str | None = None,
 ) -> DataFrame:
-    """One error row per landed file that cannot be landed."""
-    return rg.error_log(Estate(spark, tables_dir).landed_files, object_run_id, execution_run_id)
+    """One error row per landed file that cannot be landed.
+
+    The rows are appended to the error table in ``audit``, by default a
+    folder of this run; repeating a run there adds none twice."""
+    audit = audit or new_run_dir(spark, "errors")
+    rows = rg.error_log(Estate(spark, tables_dir).landed_files, object_run_id, execution_run_id)
+    append_errors(rows, audit, object_run_id)
+    return spark.read.parquet(f"{audit}/error_log").where(F.col("object_run_id") == object_run_id)
 
 
 def high_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,9 +52,11 @@ def late_lake_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_customer_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current-state customer table after merging the source into the lake."""
+    """Current-state customer table after merging the source into the lake,
+    written anew by each merge."""
     e = Estate(spark, tables_dir)
-    return lk.upsert_snapshot(e.crm_customers, e.crm_lake_customers)
+    merged = lk.upsert_snapshot(e.crm_customers, e.crm_lake_customers)
+    return stored(merged, f"{new_run_dir(spark, 'current-state')}/customers")
 
 
 def landing_lateness(spark: SparkSession, tables_dir: str, late_after_minutes: int = 60) -> DataFrame:

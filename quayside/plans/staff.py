@@ -13,6 +13,8 @@ from quayside.operators import profile as pf
 from quayside.operators import records as rc
 from quayside.plans.reconciliation import Estate
 from quayside.schemas import STAFF_PAYLOAD
+from quayside.session import new_run_dir
+from quayside.sinks.files import stored
 
 QUANTILE_PROBABILITIES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
@@ -28,15 +30,15 @@ def standardize_hire_date(spark: SparkSession, tables_dir: str, pivot_year: int
 
 
 def bad_hire_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine of staff rows whose hire date cannot be read."""
+    """Quarantine of staff rows whose hire date cannot be read, written as a table."""
     e = Estate(spark, tables_dir)
-    return cu.bad_hire_dates(e.landed_files, e.staff_rows)
+    return stored(cu.bad_hire_dates(e.landed_files, e.staff_rows), f"{new_run_dir(spark, 'quarantine')}/hire_dates")
 
 
 def bad_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine of staff rows whose salary is present but not a number."""
+    """Quarantine of staff rows whose salary is present but not a number, written as a table."""
     e = Estate(spark, tables_dir)
-    return cu.bad_amounts(e.landed_files, e.staff_rows)
+    return stored(cu.bad_amounts(e.landed_files, e.staff_rows), f"{new_run_dir(spark, 'quarantine')}/amounts")
 
 
 def dedup_delivery_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,11 +71,11 @@ def reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Overview profile of each curated delivery, empty ones included."""
+    """Overview profile of each curated delivery, empty ones included, written as a table."""
     e = Estate(spark, tables_dir)
     curated = cu.curated_rows(e.landed_files, e.staff_rows)
     deliveries = dl.valid_deliveries(e.landed_files).where(F.col("format").isin("csv", "parquet"))
-    return pf.profile_overview(curated, deliveries)
+    return stored(pf.profile_overview(curated, deliveries), f"{new_run_dir(spark, 'profile')}/overview")
 
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

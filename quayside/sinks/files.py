@@ -11,6 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
