@@ -22,9 +22,15 @@ TAG = re.compile(
     r"""|<([a-z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>""",
     re.DOTALL | re.IGNORECASE,
 )
-CONCEALED = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
-SPAN = re.compile(r"""\bcolspan\s*=\s*["']?(\d{1,3})""", re.IGNORECASE)
-FIRST = re.compile(r"""\bstart\s*=\s*["']?(-?\d{1,9})""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"'][^\s>]*+)))?""")
+#: Attributes without either of these names conceal nothing.
+CONCEALING = re.compile("hidden|style", re.IGNORECASE)
+COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+#: A declaration of a style; semicolons in quotes and brackets do not end it.
+DECLARATION = re.compile(r"""(?:[^;"'(]|"[^"]*+"|'[^']*+'|\([^)]*+\))++""")
+IMPORTANT = re.compile(r"\s*!\s*important\s*$")
+SPAN = re.compile(r"\s*(\d{1,3})")
+FIRST = re.compile(r"\s*(-?\d{1,9})")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -48,6 +54,32 @@ ENDS = {
 } | {part: ({"td", "th", "tr", "thead", "tbody", "tfoot"}, {"table"}) for part in ("thead", "tbody", "tfoot")}
 
 
+def _attributes(source: str) -> dict[str, str]:
+    """The attributes of a start tag by name; of several with one name the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
+def _concealed(source: str) -> bool:
+    """Whether the attributes of a start tag hide its element."""
+    if not CONCEALING.search(source):
+        return False
+    attributes = _attributes(source)
+    if "hidden" in attributes:
+        return True
+    styles: dict[str, tuple[bool, str]] = {}
+    for declaration in DECLARATION.findall(COMMENT.sub("", attributes.get("style", "").lower())):
+        name, _, value = declaration.partition(":")
+        plain = IMPORTANT.sub("", value)
+        told = (plain != value, plain.strip())
+        if told[0] or not styles.get(name.strip(), told)[0]:
+            styles[name.strip()] = told
+    shown = (False, "")
+    return styles.get("display", shown)[1] == "none" or styles.get("visibility", shown)[1] in ("hidden", "collapse")
+
+
 class Element:
     """An open element. ``flow`` holds text, gaps (1: new line, 2: empty line) and finished lines."""
 
@@ -56,7 +88,7 @@ class Element:
     def __init__(self, tag: str, attributes: str, flow: list, shown: bool = True, kept: bool = False):
         self.tag, self.attributes, self.flow, self.shown, self.kept = tag, attributes, flow, shown, kept
         self.rows: list[list[tuple[list[str], int]]] = []
-        first = FIRST.search(attributes) if tag == "ol" else None
+        first = FIRST.match(_attributes(attributes).get("start", "")) if tag == "ol" else None
         self.items = int(first[1]) if first else 1
 
 
@@ -126,7 +158,7 @@ class Page:
         if tag in ("td", "th") and self.open[-1].tag != "tr":
             self.start("tr", "")
         around = self.open[-1]
-        shown = around.shown and tag not in UNSEEN and not CONCEALED.search(attributes)
+        shown = around.shown and tag not in UNSEEN and not _concealed(attributes)
         flow = around.flow if shown and tag not in OWN_LAYOUT else []
         self.open.append(Element(tag, attributes, flow, shown, around.kept or tag == "pre"))
         if tag == "tr" and shown and (table := self._table()):
@@ -169,7 +201,7 @@ class Page:
             if not element.shown:
                 continue
             if tag in ("td", "th"):
-                span = SPAN.search(element.attributes)
+                span = SPAN.match(_attributes(element.attributes).get("colspan", ""))
                 cell = (_lines(element.flow) or [""], max(1, int(span[1])) if span else 1)
                 if table := self._table():
                     table.rows[-1].append(cell)

@@ -97,6 +97,28 @@ def test_visible_text_follows_the_layout():
     )
 
 
+@pytest.mark.parametrize(
+    ("attributes", "shown"),
+    [
+        ('title="A hidden gem"', True),
+        ('class="menu hidden md:block"', True),
+        ('style="overflow: hidden !important"', True),
+        ('title="display: none"', True),
+        ('data-hidden="1" aria-hidden=true', True),
+        ('style="display: none; display: block"', True),
+        ("style=\"background: url('a;display:none')\"", True),
+        ("hidden", False),
+        ('class="a"HIDDEN=""', False),
+        ("style='color: red; Display : NONE'", False),
+        ("style=display:none", False),
+        ('style="display: none !important; display: block"', False),
+        ('style="visibility: collapse"', False),
+    ],
+)
+def test_only_attributes_that_hide_an_element_conceal_its_text(attributes, shown):
+    assert visible_text(f"a <b {attributes}>b</b>") == ("a b" if shown else "a")
+
+
 @pytest.mark.parametrize("page", ["", "<", "<a b='c>d", "</p></table>", "<td>x", "<!-- x", "<script>a", "<div>" * 5000])
 def test_broken_pages_do_not_fail(page):
     assert isinstance(visible_text(page), str)
