@@ -3,8 +3,11 @@
 A text becomes the sequence of its five-word shingles, in lower case and without punctuation. For each of
 several hash functions, the few shingles with the smallest hashes are taken, every repeated shingle
 labelled with its occurrence, and kept in text order: two texts agree on such a sample when they share
-most shingles in the same order, which is what edits leave intact. Texts that agree on any sample are
-compared by a banded alignment of their shingles, and links of 0.8 similarity or more join classes.
+most shingles in the same order, which is what edits leave intact. Of the texts that agree on a sample, each
+is first compared with two of them, which is enough for copies of one text. Texts that this leaves in
+different classes share a sample for another reason, such as a common notice. They are compared wherever
+the counts of their shingles allow a similarity of 0.8, which their rarest shingles tell. A comparison is
+a banded alignment of the shingles, and links of 0.8 similarity or more join classes.
 """
 
 from __future__ import annotations
@@ -24,6 +27,10 @@ SIMILARITY = 0.8
 #: Texts of similarity 0.8 share one of 16 samples of 4 shingles with a probability over 0.999.
 SAMPLES = 16
 SAMPLE_SIZE = 4
+#: Shingles are counted in 2^20 slots to tell common ones from rare ones. Shared slots cost time, no pairs.
+SLOT_BITS = 20
+#: One pair in 16 is compared first, then one in 4, then all: pairs that are in one class by then need no comparison.
+PORTIONS = (16, 4, 1)
 
 _SEEDS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -51,8 +58,8 @@ def content_of(text: Column | str) -> Column:
     return F.arrow_udf(_contents, "bigint")(F.lower(text))
 
 
-def _samples(hashes: np.ndarray) -> np.ndarray:
-    """The order-keeping shingle samples of one text."""
+def _labelled(hashes: np.ndarray) -> np.ndarray:
+    """The shingles of one text, made distinct: from its second occurrence on, one is labelled with it."""
     grams = shingles(hashes, SHINGLE)
     if not len(grams):
         return grams
@@ -62,7 +69,15 @@ def _samples(hashes: np.ndarray) -> np.ndarray:
         place = np.arange(len(grams))
         occurrence = np.empty(len(grams), dtype=np.uint64)
         occurrence[order] = place - np.maximum.accumulate(np.where(fresh, place, 0))
-        grams = mixed(grams + occurrence)
+        grams = np.where(occurrence > 0, mixed(grams + occurrence), grams)
+    return grams
+
+
+def _samples(hashes: np.ndarray) -> np.ndarray:
+    """The order-keeping shingle samples of one text."""
+    grams = _labelled(hashes)
+    if not len(grams):
+        return grams
     size = min(SAMPLE_SIZE, len(grams))
     scattered = grams[None, :] * _SEEDS[:, None]
     least = np.sort(np.argpartition(scattered, size - 1, axis=1)[:, :size], axis=1)
@@ -119,7 +134,7 @@ def similar(left: np.ndarray, right: np.ndarray, least: float = SIMILARITY) -> b
     The band is wide enough for every alignment that reaches ``least``."""
     total = len(left) + len(right)
     needed = least * total / (1 + least)
-    if min(len(left), len(right)) < needed - 1e-9:
+    if min(len(left), len(right)) < needed - 1e-9 or np.count_nonzero(np.isin(left, right)) < needed - 1e-9:
         return False
     common = aligned(left, right, int(total - 2 * needed) + 1)
     return common >= least * (total - common)
@@ -160,6 +175,108 @@ def connected(links: DataFrame) -> DataFrame:
     return roots if roots is not None else links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _slot_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of ``texts`` (``text``) fall into each slot."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+        for batch in pieces(batches, "text"):
+            words = _words(batch.column("text"))
+            for i in range(batch.num_rows):
+                np.add.at(found, _slots(_labelled(words.hashes[words.of(i)])), 1)
+        filled = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(found[filled])], ["slot", "count"])
+
+    counts = texts.select("text").mapInArrow(count, "slot bigint, count bigint").groupBy("slot").agg(F.sum("count").alias("count"))
+    found, table = np.zeros(1 << SLOT_BITS, dtype=np.int64), counts.toArrow()
+    found[table.column("slot").to_numpy()] = table.column("count").to_numpy()
+    return found
+
+
+def _rarest(texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each of ``texts`` (``content``, ``text``), by their ``place`` from the rarest on.
+
+    All texts order shingles alike. Two texts of enough similarity then share one of these."""
+    shared = texts.sparkSession.sparkContext.broadcast(_slot_counts(texts))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            words, chosen, sizes = _words(batch.column("text")), [], []
+            for i in range(batch.num_rows):
+                grams = _labelled(words.hashes[words.of(i)])
+                sizes.append(len(grams))
+                most = int(len(grams) * (1 - SIMILARITY) + 1e-9) + 1
+                chosen.append(grams[np.lexsort((grams, shared.value[_slots(grams)]))[:most]])
+            counts = np.array([len(c) for c in chosen])
+            rows = pa.array(np.repeat(np.arange(len(chosen)), counts))
+            places = np.concatenate([np.arange(n) for n in counts])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("content").take(rows),
+                    pa.array(np.repeat(np.array(sizes), counts).astype(np.int32)),
+                    pa.array(places.astype(np.int32)),
+                    pa.array(np.concatenate(chosen).view(np.int64)),
+                ],
+                names=["content", "size", "place", "shingle"],
+            )
+
+    return texts.mapInArrow(choose, "content bigint, size int, place int, shingle bigint")
+
+
+def _possible_pairs(rarest: DataFrame, rooted: DataFrame, portion: int) -> DataFrame:
+    """Pairs of texts with different roots that can reach the similarity: one in ``portion``, drawn by hash.
+
+    Two texts share no shingle rarer than the rarest one they share, so its places bound what they share."""
+    rarest = written(rarest.join(rooted, "content"), "rooted-shingles")
+    met = rarest.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    met = written(met.where("low < high").select("shingle"), "met-shingles")
+    two = written(rarest.join(met, "shingle", "left_semi"), "shared-shingles")
+    # The shorter text of a pair must hold a larger share of its shingles in common.
+    share = SIMILARITY / (1 + SIMILARITY)
+    one = two.where(F.col("size") - F.col("place") >= 2 * share * F.col("size") - 1e-6)
+    ordered = F.expr("one.size < two.size or one.size = two.size and one.content < two.content")
+    fits = F.least(F.expr("one.size - one.place"), F.expr("two.size - two.place")) >= share * F.expr("one.size + two.size") - 1e-6
+    drawn = F.pmod(F.xxhash64("one.content", "two.content"), F.lit(portion)) == 0
+    apart = F.expr("one.shingle = two.shingle and one.root != two.root")
+    pairs = one.alias("one").join(two.alias("two"), apart & ordered & fits & drawn)
+    a, b = F.col("one.content"), F.col("two.content")
+    return written(pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), "possible-pairs")
+
+
+def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose ``texts`` (``content``, ``text``) are similar."""
+    left, right = (texts.select(F.col("content").alias(c), F.col("text").alias(f"{c}_text")) for c in "ab")
+    found = pairs.join(left, "a").join(right, "b").where(F.arrow_udf(_verified, "boolean")("a_text", "b_text"))
+    return found.select("a", "b")
+
+
+def _classed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Classes of ``texts`` as ``content`` and ``root``, from ``pairs`` of each with two that share a sample."""
+
+    def joined(links: DataFrame) -> DataFrame:
+        roots = connected(links).withColumnRenamed("node", "content")
+        roots = texts.select("content").join(roots, "content", "left")
+        return written(roots.select("content", F.coalesce("root", "content").alias("root")), "joined-classes")
+
+    rooted = joined(_similar_pairs(pairs, texts))
+    a, b = (rooted.select(F.col("content").alias(c), F.col("root").alias(f"{c}_root")) for c in "ab")
+    apart = pairs.join(a, "a").join(b, "b").where("a_root != b_root")
+    apart = written(apart.select(F.explode(F.array("a_root", "b_root")).alias("root")).distinct(), "open-classes")
+    if apart.isEmpty():
+        return rooted
+    unsettled = rooted.join(apart, "root", "left_semi").select("content")
+    rarest = written(_rarest(written(texts.join(unsettled, "content"), "open-texts")), "rarest-shingles")
+    for portion in PORTIONS:
+        links = written(_similar_pairs(_possible_pairs(rarest, rooted, portion), texts), "similar-pairs")
+        if not links.isEmpty():
+            rooted = joined(rooted.select(F.col("content").alias("a"), F.col("root").alias("b")).union(links))
+    return rooted
+
+
 def text_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Classes of the texts of ``docs`` (``doc``, ``text``).
 
@@ -185,9 +302,7 @@ def text_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     texts = docs.select(content_of("text").alias("content"), "text").groupBy("content").agg(F.min("text").alias("text"))
     texts = written(texts.join(wanted, "content"), "candidate-texts")
-    left, right = (texts.select(F.col("content").alias(c), F.col("text").alias(f"{c}_text")) for c in "ab")
-    links = pairs.join(left, "a").join(right, "b").where(F.arrow_udf(_verified, "boolean")("a_text", "b_text"))
-    roots = connected(links).withColumnRenamed("node", "content")
+    roots = _classed(pairs, texts)
     classes = contents.join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
     return sketched.select("doc", "content"), classes
 

@@ -64,6 +64,25 @@ def test_near_duplicates_are_classed_and_thinned(spark):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected))
 
 
+def test_near_duplicates_that_share_a_notice_with_many_texts(spark):
+    own = random.Random(11)
+    notice, texts = own.choices(WORDS, k=166), []
+    for _ in range(150):
+        first = notice + own.choices(WORDS, k=34)
+        second = first[:]
+        for place in own.sample(range(5, 195, 10), 4):
+            second[place] = "changed"
+        texts += [" ".join(first), " ".join(second)]
+    found = near_duplicates.near_duplicate_classes(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(300)}
+
+
+def test_samples_keep_shingles_that_occur_once_when_another_repeats():
+    once = np.arange(1, 40, dtype=np.uint64)
+    repeated = np.concatenate((once, once[:5]))
+    assert np.isin(near_duplicates._labelled(once), near_duplicates._labelled(repeated)).all()
+
+
 def test_alignment_counts_the_longest_common_subsequence():
     for size in (0, 1, 7, 60):
         a, b = (np.array(random.choices(range(9), k=size + k)) for k in (0, 3))
