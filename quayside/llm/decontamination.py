@@ -75,7 +75,7 @@ def _passages(blocks: Blocks, weights: np.ndarray) -> np.ndarray:
 
 
 def _scan(column: pa.Array):
-    return scan(column, BLANKS_AND_PUNCTUATION, lower=True)
+    return scan(column, BLANKS_AND_PUNCTUATION)
 
 
 def word_weights(texts: DataFrame) -> np.ndarray:
@@ -158,9 +158,9 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def _read_items(rows: list) -> tuple[list[Item], pa.Array]:
     """Items with their words and the words of their answers: an item's last sentence if none is given."""
-    texts = pa.array([(r["text"] or "").lower() for r in rows], pa.string())
+    texts = pa.array([r["text"] or "" for r in rows], pa.string())
     last = [re.split(r"(?<=[.!?])\s+|\n+", t.strip())[-1] for t in texts.to_pylist()]
-    answers = pa.array([(r["answer"] or end).lower() for r, end in zip(rows, last)], pa.string())
+    answers = pa.array([r["answer"] or end for r, end in zip(rows, last)], pa.string())
     words, ends = _scan(texts), _scan(answers)
     return [Item(r["item"], words.hashes[words.of(i)], ends.hashes[ends.of(i)]) for i, r in enumerate(rows)], texts
 
@@ -222,7 +222,7 @@ class Detector:
                 found += [[{"item": i, "share": s} for i, s in sorted(x.items())] for x in leaks]
             return pa.array(found, pa.list_(pa.struct([("item", pa.int64()), ("share", pa.float64())])))
 
-        return F.arrow_udf(search, "array<struct<item: bigint, share: double>>")(text)
+        return F.arrow_udf(search, "array<struct<item: bigint, share: double>>")(F.lower(text))
 
 
 def detector(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Detector:
@@ -231,10 +231,13 @@ def detector(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Detec
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; items without words or id are left out.
     Items are sent to the tasks in blocks of ``ITEM_BLOCK``."""
     context = docs.sparkSession.sparkContext
-    texts = docs.select(F.col(text).alias("text"))
+    texts = docs.select(F.lower(text).alias("text"))
     space = latent_space(texts, word_weights(texts))
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
-    rows = benchmark.where("item_id is not null").select(F.col("item_id").alias("item"), "text", answer.alias("answer"))
+    # Documents and items are put in lower case by the same function, so that all letters match.
+    rows = benchmark.where("item_id is not null").select(
+        F.col("item_id").alias("item"), F.lower("text").alias("text"), F.lower(answer).alias("answer")
+    )
     blocks, block = [], []
 
     def close() -> None:

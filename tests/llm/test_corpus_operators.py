@@ -113,6 +113,14 @@ def test_benchmark_items_are_found_when_reworded(spark):
     assert found == {(40, 0), (41, 1), (45, 3)}
 
 
+def test_benchmark_items_match_in_any_letter_case(spark):
+    item = " ".join(prose(30)) + ". Ñandú Élan Übung Жук."
+    texts = [" ".join(prose(80)) for _ in range(40)] + [" ".join(prose(20)) + " " + t for t in (item, item.upper(), item.lower())]
+    docs, benchmark = table(spark, texts), spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    leaks = decontamination.detector(docs, benchmark).leaks("text")
+    assert {r[0] for r in docs.select("doc_id", F.inline(leaks)).collect()} == {40, 41, 42}
+
+
 def test_quality_needs_no_labels(spark):
     # Made-up junk and insults.
     good = [" ".join(prose(60)) for _ in range(150)] + [None, "", "short text"]
