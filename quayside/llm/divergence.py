@@ -161,7 +161,7 @@ def _tiled(df: DataFrame) -> DataFrame:
 def pair_divergences(kept: DataFrame, groups: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The cost of every source against every other source of its language, over all terms."""
     blocks = kept.count() // block_rows + 1
-    block = F.pmod(F.xxhash64("term"), F.lit(blocks))
+    block = F.pmod(F.xxhash64("term"), F.lit(blocks)).cast("int")
     numbered = kept.withColumn("block", block).withColumn(
         "number", F.dense_rank().over(Window.partitionBy("lang", "block").orderBy("term"))
     )
@@ -169,7 +169,7 @@ def pair_divergences(kept: DataFrame, groups: DataFrame, block_rows: int = BLOCK
     arrays = arrays.select("lang", "block", "source", F.col("uses.number").alias("terms"), F.col("uses.count").alias("counts"))
     columns = ["lang", "source", "tile", "tiles"]
     arrays = _tiled(arrays.join(groups.select(*columns).toDF(*columns), ["lang", "source"]))
-    sources = _tiled(groups.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    sources = _tiled(groups.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("int")))))
     keys = ["lang", "block", "low", "high"]
     priced = arrays.groupBy(*keys).cogroup(sources.groupBy(*keys)).applyInArrow(_pair_costs, PAIRS)
     return priced.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
