@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.tables import read_table
@@ -28,6 +28,7 @@ FILL = 256
 #: Passages that train the network, over all languages, and how many of them one text gives at most.
 SAMPLE = 16_384
 PER_TEXT = 8
+DRAWS = 64
 #: The label of texts without letters.
 UNKNOWN = "und"
 
@@ -193,17 +194,20 @@ def probabilities(network: Network, texts: pa.Array) -> np.ndarray:
 
 
 def passages(labelled: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """At most ``sample`` short passages (``text``) of texts with a known ``lang``, equally many of each language.
+    """About ``sample`` short passages (``text``) of texts with a known ``lang``, at most equally many of each language.
 
-    They are drawn by the hash of the text, from anywhere in it."""
+    They are drawn by the hash of the text, from anywhere in it. Each language is drawn in ``DRAWS`` parts, so tasks
+    leave out what is over before any rows are sent."""
     languages = labelled.agg(F.count_distinct("lang")).first()[0]
     length = F.length("text")
     place = F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.least(F.lit(PER_TEXT), F.ceil(length / WINDOW)))))
     drawn = labelled.where(length > 0).select("lang", "text", place.alias("place"))
     start = F.pmod(F.xxhash64("text", "place"), F.greatest(length - WINDOW // 2, F.lit(1))) + 1
     cut = drawn.select("lang", F.substring("text", start.cast("int"), F.lit(WINDOW)).alias("text"))
-    rank = F.expr("row_number() over (partition by lang order by xxhash64(text), text)")
-    return cut.withColumn("rank", rank).where(F.col("rank") <= max(sample // max(languages, 1), 1)).drop("rank")
+    draw = Window.partitionBy("lang", "draw").orderBy("hash", "text")
+    hashed = cut.withColumn("hash", F.xxhash64("text")).withColumn("draw", F.pmod("hash", F.lit(DRAWS)))
+    drawn = hashed.withColumn("rank", F.row_number().over(draw)).where(F.col("rank") <= -(-sample // (DRAWS * max(languages, 1))))
+    return drawn.select("lang", "text")
 
 
 def recognizer(labelled: DataFrame):
