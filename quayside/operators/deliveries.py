@@ -63,18 +63,24 @@ def supported_deliveries(landed_files: DataFrame, keep: list[str] | None = None)
     return valid_deliveries(landed_files, keep).where(F.col("format").isNotNull())
 
 
-def json_object_line(line: Column) -> Column:
-    """True when the line is one complete JSON object."""
-    stripped = strip_outer_space(line)
+def json_object_keys(line: Column) -> Column:
+    """The keys of a line that is one complete JSON object, else null.
+
+    Keys may repeat: the last value of a key counts."""
     # As an array, a line with anything after its object either fails to parse or has a second element.
-    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    alone = {name: F.try_variant_get(listed, f"$[{i}]", "variant") for i, name in enumerate(("first", "second"))}
-    return (
-        stripped.startswith("{")
-        & stripped.endswith("}")
-        & alone["first"].isNotNull()
-        & alone["second"].isNull()
+    listed = F.from_json(
+        F.concat(F.lit("["), line, F.lit("]")),
+        "array<map<string, string>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
+    stripped = strip_outer_space(line)
+    alone = stripped.startswith("{") & stripped.endswith("}") & (F.size(listed) == 1)
+    return F.when(alone, F.map_keys(F.get(listed, F.lit(0))))
+
+
+def json_object_line(line: Column) -> Column:
+    """True when the line is one complete JSON object."""
+    return json_object_keys(line).isNotNull()
 
 
 def xml_element_fields(line: Column, fields: list[str]) -> Column:
@@ -216,9 +222,10 @@ def delivery_measures(
     are aggregated per delivery directly instead of per delivery and record.
 
     Columns: file_id, file_name, object_name, format, source, stamp,
-    partition_path, records, distinct_records, counted, exact_total
-    (decimal(38,2)), balance (truncated whole units), written_records,
-    written_total, written_balance."""
+    partition_path, records, distinct_records, counted, exact_total (not
+    rounded), balance (truncated whole units), written_counted, written_total,
+    written_balance.  Amounts may have 32 digits before the point; a longer
+    one is skipped, and digits after the sixth decimal are rounded."""
     deliveries = supported_deliveries(landed_files, keep)
     ids = deliveries.select("file_id", "format")
     # Records are measured before they meet the listing, so only one small row per delivery is joined.
@@ -238,9 +245,9 @@ def delivery_measures(
         F.coalesce("records", zero).alias("records"),
         F.coalesce("distinct_records", zero_d).alias("distinct_records"),
         F.coalesce("counted", zero).alias("counted"),
-        F.coalesce("exact_total", total0).cast("decimal(38,2)").alias("exact_total"),
+        F.coalesce("exact_total", total0).cast("decimal(38,6)").alias("exact_total"),
         F.coalesce("distinct_counted", zero_d).alias("written_counted"),
-        F.coalesce("written_total", total0_d).cast("decimal(38,2)").alias("written_total"),
+        F.coalesce("written_total", total0_d).cast("decimal(38,6)").alias("written_total"),
         # Whole units are cut from the unrounded totals: 99.999 is 99.
         F.coalesce("exact_total", total0).cast("bigint").alias("balance"),
         F.coalesce("written_total", total0_d).cast("bigint").alias("written_balance"),
@@ -263,7 +270,7 @@ def delivery_balance_totals(
 ) -> DataFrame:
     """Exact and truncated balance totals of every valid, supported delivery."""
     return delivery_measures(landed_files, staff_rows, text_lines, balance_column, with_distinct=False).select(
-        "file_id", "counted", "exact_total", "balance"
+        "file_id", "counted", F.col("exact_total").cast("decimal(38,2)").alias("exact_total"), "balance"
     )
 
 

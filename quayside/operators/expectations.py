@@ -147,9 +147,9 @@ def missing_objects(landed_files: DataFrame, contracts: DataFrame) -> DataFrame:
 MEASURES = {
     "records": "bigint",
     "distinct_records": "bigint",
-    "exact_total": "decimal(38,2)",
+    "exact_total": "decimal(38,6)",
     "balance": "bigint",
-    "written_total": "decimal(38,2)",
+    "written_total": "decimal(38,6)",
     "written_balance": "bigint",
 }
 
