@@ -173,11 +173,21 @@ def delivery_manifest(
     Extra columns beyond the published manifest (``declared_size``,
     ``expected_size``, ``distinct_records``, ``written_balance``, ``stamp``,
     ...) feed the rules."""
+    measured = None
+    if with_measures:
+        measured = delivery_measures(landed_files, staff_rows, text_lines, balance_column, with_distinct=with_distinct)
+    return expected_deliveries(landed_files, measured, declared, contracts)
+
+
+def expected_deliveries(
+    landed_files: DataFrame, measured: DataFrame | None, declared: DataFrame, contracts: DataFrame
+) -> DataFrame:
+    """The manifest of deliveries that :func:`delivery_measures` has measured,
+    wherever their records lie; without ``measured`` all measures are null."""
     delivered = valid_deliveries(landed_files).select(
         "file_id", "file_name", "object_name", "format", "source", "stamp", "partition_path"
     )
-    if with_measures:
-        measured = delivery_measures(landed_files, staff_rows, text_lines, balance_column, with_distinct=with_distinct)
+    if measured is not None:
         delivered = delivered.join(measured.select("file_id", *MEASURES), "file_id", "left")
     else:
         delivered = delivered.withColumns({name: F.lit(None).cast(kind) for name, kind in MEASURES.items()})

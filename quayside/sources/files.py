@@ -34,20 +34,56 @@ def staff_text_schema(key: str = "file_id") -> T.StructType:
     )
 
 
-def read_csv_deliveries(spark: SparkSession, root: str) -> DataFrame:
+def read_csv_deliveries(spark: SparkSession, root: str, skip_faulty: bool = False) -> DataFrame:
     """All CSV deliveries under ``root`` in one scan, every column as text.
 
     The header of each file is checked against the declared columns
     (``enforceSchema=false``), so a reordered or renamed header fails the
-    read instead of silently shifting values.  Empty fields read as null."""
+    read instead of silently shifting values.  Empty fields read as null.
+    With ``skip_faulty`` a file that fails gives no rows instead."""
     reader = spark.read.schema(staff_text_schema()).options(**CSV_OPTIONS).option("enforceSchema", "false")
-    df = reader.csv(root)
+    df = reader.option("ignoreCorruptFiles", skip_faulty).csv(root)
     return df.select("file_id", *STAFF_PAYLOAD)
 
 
-def read_parquet_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """All Parquet deliveries under ``root`` in one scan."""
-    return spark.read.schema(staff_text_schema()).parquet(root).select("file_id", *STAFF_PAYLOAD)
+def read_parquet_deliveries(spark: SparkSession, root: str, skip_faulty: bool = False) -> DataFrame:
+    """All Parquet deliveries under ``root`` in one scan.  With
+    ``skip_faulty`` a file that cannot be read gives no rows."""
+    reader = spark.read.schema(staff_text_schema()).option("ignoreCorruptFiles", skip_faulty)
+    return reader.parquet(root).select("file_id", *STAFF_PAYLOAD)
+
+
+# A file without rows is a header or footer; no longer one is looked into.
+LONGEST_EMPTY_FILE = 1 << 20
+
+
+def probe_deliveries(spark: SparkSession, root: str, fmt: str) -> DataFrame:
+    """Try every file of a tabular format on its own: ``file_id``, ``records``
+    and ``faulty``, true when one of the delivery's files has another header
+    than declared or is no ``fmt`` file.
+
+    No column is decoded, so Parquet files are read by their footers alone.
+    Files that give no rows are told apart by what they hold: an empty one is
+    a matching header, a complete Parquet file or nothing at all."""
+    read = read_csv_deliveries if fmt == "csv" else read_parquet_deliveries
+    path = F.col("_metadata.file_path").alias("path")
+    rows = read(spark, root, skip_faulty=True).select("file_id", path).groupBy("file_id", "path").agg(F.count("*").alias("records"))
+    files = spark.read.format("binaryFile").load(root)
+    silent = files.select("file_id", "path", "length").join(rows, "path", "left_anti")
+    content = F.col("content").cast("string")
+    if fmt == "csv":
+        header = F.lower(F.regexp_replace(content, "[\\uFEFF\"\\r\\n]", ""))
+        empty = header.isin("", ",".join(STAFF_PAYLOAD).lower())
+    else:
+        empty = (F.col("length") == 0) | (content.startswith("PAR1") & content.endswith("PAR1"))
+    harmless = files.where(F.col("length") <= LONGEST_EMPTY_FILE).join(silent.select("path"), "path", "left_semi").where(empty)
+    faulty = silent.join(harmless.select("path"), "path", "left_anti")
+    told = rows.select("file_id", "records", F.lit(False).alias("faulty")).unionByName(
+        silent.join(faulty.select("path", F.lit(True).alias("found")), "path", "left").select(
+            "file_id", F.lit(0).cast("bigint").alias("records"), F.coalesce("found", F.lit(False)).alias("faulty")
+        )
+    )
+    return told.groupBy("file_id").agg(F.sum("records").alias("records"), F.bool_or("faulty").alias("faulty"))
 
 
 def read_delivery_lines(spark: SparkSession, root: str) -> DataFrame:
