@@ -207,6 +207,17 @@ def line_measures(
     )
 
 
+def line_counts(text_lines: DataFrame, line_deliveries: DataFrame) -> DataFrame:
+    """Per json or xml delivery: ``records``, malformed ones included.
+
+    Lines are counted before they meet ``line_deliveries`` (``file_id``,
+    ``format``), apart by whether they open an XML element."""
+    element = is_line_record(F.lit("xml"), F.col("line")).alias("element")
+    counts = text_lines.where(F.col("line") != "").groupBy("file_id", element).agg(F.count("*").alias("n"))
+    found = counts.join(line_deliveries.select("file_id", "format"), "file_id")
+    return found.where((F.col("format") == "json") | F.col("element")).groupBy("file_id").agg(F.sum("n").alias("records"))
+
+
 def delivery_measures(
     landed_files: DataFrame,
     staff_rows: DataFrame,

@@ -15,6 +15,7 @@ from bisect import bisect_right
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.deliveries import distinct_records
 from quayside.schemas import STAFF_PAYLOAD
 
 NUMERIC_PROBABILITIES = [0.25, 0.5, 0.75]
@@ -30,15 +31,19 @@ def _unpivot(df: DataFrame, ids: list[str], columns: list[str]) -> DataFrame:
     ).select(*ids, "kv.column_name", "kv.value")
 
 
-def profile_overview(curated: DataFrame, deliveries: DataFrame, columns: list[str] = STAFF_PAYLOAD) -> DataFrame:
+def profile_overview(
+    curated: DataFrame, deliveries: DataFrame, columns: list[str] = STAFF_PAYLOAD, total_of: Column | None = None
+) -> DataFrame:
     """Per curated delivery (including empty ones listed in ``deliveries``):
-    rows, columns, missing cells and duplicate rows that remain."""
-    per_row = curated.groupBy("file_id", *columns).agg(F.count(F.lit(1)).alias("copies"))
+    rows, columns, missing cells and duplicate rows that remain.  With
+    ``total_of`` also the ``total`` of that value over all rows."""
+    per_row = distinct_records(curated, ["file_id", *columns])
     missing = sum((F.col(c).isNull().cast("long") for c in columns), F.lit(0).cast("long"))
     folded = per_row.groupBy("file_id").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.sum(missing * F.col("copies")).alias("missing_cells"),
+        F.sum((F.lit(0) if total_of is None else total_of) * F.col("copies").cast("decimal(20,0)")).alias("total"),
     )
     out = deliveries.select("file_id").distinct().join(folded, "file_id", "left")
     rows = F.coalesce("rows", F.lit(0)).cast("bigint")
@@ -50,6 +55,7 @@ def profile_overview(curated: DataFrame, deliveries: DataFrame, columns: list[st
         cells.alias("missing_cells"),
         F.when(rows > 0, cells / (F.lit(len(columns)) * rows)).alias("missing_share"),
         (rows - F.coalesce("distinct_rows", F.lit(0))).cast("bigint").alias("duplicate_rows"),
+        *([] if total_of is None else [F.coalesce("total", F.lit(0)).cast("decimal(38,6)").alias("total")]),
     )
 
 
@@ -57,7 +63,7 @@ def profile_columns(curated: DataFrame, columns: list[str] = STAFF_PAYLOAD) -> D
     """Per delivery and column: nulls, exact distinct values, extremes in
     code-point order, text lengths and constant / unique flags."""
     cells = _unpivot(curated, ["file_id"], columns)
-    per_value = cells.groupBy("file_id", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_value = distinct_records(cells, ["file_id", "column_name", "value"]).withColumnRenamed("copies", "n")
     length = F.char_length("value")
     folded = per_value.groupBy("file_id", "column_name").agg(
         F.sum("n").alias("rows"),
