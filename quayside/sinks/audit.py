@@ -75,7 +75,8 @@ def run_stats_rows(
     """Run-statistics rows for ``deliveries`` (file_id, file_name, optional
     directory_name, source, partition_path, source_count, target_count).
 
-    Each delivery is its own run, ``<job_run_id>-<file_id>``.  ``Started``
+    Each delivery is its own run, ``<job_run_id>-<file_id>``; a column
+    ``job_run_id`` of ``deliveries`` goes before the parameter.  ``Started``
     rows carry zero counts and no end time; closing rows carry the counts,
     the end time and whole seconds elapsed."""
     status_col = F.lit(status) if isinstance(status, str) else status
@@ -97,7 +98,9 @@ def run_stats_rows(
     tgt = F.col("target_count").cast("bigint") if "target_count" in cols else zero
     return deliveries.select(
         "file_id",
-        F.concat_ws("-", F.lit(job_run_id), F.col("file_id").cast("string")).alias("job_run_id"),
+        F.concat_ws("-", F.col("job_run_id") if "job_run_id" in cols else F.lit(job_run_id), F.col("file_id").cast("string")).alias(
+            "job_run_id"
+        ),
         F.lit(execution_run_id).alias("execution_run_id"),
         (job_id if job_id is not None else (F.col("job_id") if "job_id" in cols else F.lit(None))).cast("bigint").alias("job_id"),
         F.lit(job_name).alias("job_name"),
