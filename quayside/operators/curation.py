@@ -10,7 +10,7 @@ third of all rows still spreads over every task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.values import ddmmyy_to_date, plain_decimal, plain_decimal_text
@@ -136,3 +136,44 @@ def approx_distinct_employees(landed_files: DataFrame, staff_rows: DataFrame, lg
             "approx_employees"
         ),
     )
+
+
+def staff_changes(landed_files: DataFrame, staff_rows: DataFrame) -> DataFrame:
+    """Per tabular delivery: employees who joined, departed, changed or stayed
+    the same since the object's previous delivery (by stamp, then file id).
+
+    An employee's rows in one delivery are folded into a fingerprint that
+    depends neither on their order nor on repeats.  Each fingerprint is told to
+    its own delivery and to the next one, so employees are compared by one
+    grouping on delivery and employee, and no object is gathered in one task."""
+    deliveries = valid_deliveries(landed_files).where(F.col("format").isin("csv", "parquet"))
+    order = Window.partitionBy("object_name").orderBy("stamp", "file_id")
+    chain = deliveries.select(
+        "object_name", "file_id", F.lag("file_id").over(order).alias("previous_file_id"), F.lead("file_id").over(order).alias("next_file_id")
+    )
+    # Hashes skip nulls, so the pattern of nulls is hashed along.
+    nulls = F.concat(*[F.col(c).isNull().cast("string") for c in STAFF_PAYLOAD])
+    rows = distinct_records(staff_rows.where(F.col("employee_id").isNotNull()), STAFF_COLUMNS)
+    prints = (
+        rows.select("file_id", "employee_id", *[F.xxhash64(F.lit(seed), nulls, *STAFF_PAYLOAD).alias(f"h{seed}") for seed in (0, 1)])
+        .groupBy("file_id", "employee_id")
+        .agg(F.struct(F.count("*"), F.bit_xor("h0"), F.bit_xor("h1")).alias("print"))
+    )
+    own, following = (F.struct(F.col(c).alias("at"), F.lit(c == "file_id").alias("own")) for c in ("file_id", "next_file_id"))
+    told = prints.join(chain.select("file_id", "next_file_id"), "file_id").select(
+        "employee_id", "print", F.explode(F.array(own, following)).alias("to")
+    )
+    employees = told.where(F.col("to.at").isNotNull()).groupBy(F.struct("to.at", "employee_id").alias("employee")).agg(
+        F.max(F.when(F.col("to.own"), F.col("print"))).alias("here"), F.max(F.when(~F.col("to.own"), F.col("print"))).alias("there")
+    )
+    here, there = F.col("here").isNotNull(), F.col("there").isNotNull()
+    kinds = {
+        "joined": here & ~there,
+        "departed": there & ~here,
+        "changed": here & there & (F.col("here") != F.col("there")),
+        "unchanged": here & there & (F.col("here") == F.col("there")),
+    }
+    counts = employees.groupBy(F.col("employee.at").alias("file_id")).agg(*[F.count_if(kind).alias(name) for name, kind in kinds.items()])
+    return chain.drop("next_file_id").join(counts, "file_id", "left").fillna(0, list(kinds)).select(
+        "object_name", "file_id", "previous_file_id", *kinds
+    )

@@ -62,3 +62,9 @@ def upsert_customer_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_lateness(spark: SparkSession, tables_dir: str, late_after_minutes: int = 60) -> DataFrame:
     """Per object: minutes between delivery stamps and landing, and how many landed late."""
     return rg.landing_lateness(Estate(spark, tables_dir).landed_files, late_after_minutes)
+
+
+def compare_lake_with_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose current lake record differs from the source table, and in which columns."""
+    e = Estate(spark, tables_dir)
+    return lk.lake_differences(e.crm_customers, e.crm_lake_customers)

@@ -136,3 +136,9 @@ def jsonl_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per JSON delivery, records that drift from the declared schema."""
     e = Estate(spark, tables_dir)
     return rc.jsonl_schema_drift(e.landed_files, e.text_lines)
+
+
+def staff_changes_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees who joined, departed or changed between successive deliveries, to spot truncated or stale extracts."""
+    e = Estate(spark, tables_dir)
+    return cu.staff_changes(e.landed_files, e.staff_rows)
