@@ -155,8 +155,10 @@ def _measure_groups(grouped: DataFrame, value: Column, keys: list[str]) -> DataF
 
 def _plain_measures(rows: DataFrame, value: Column, keys: list[str]) -> DataFrame:
     """Counts and totals per ``keys`` without de-duplication: one partial
-    aggregate per task, so only one small row per delivery is shuffled."""
-    return rows.groupBy(*keys).agg(
+    aggregate per task, so only one small row per delivery is shuffled.  The
+    keys are grouped as one, which a join by ``file_id`` has not partitioned
+    the rows by, so a large delivery is always counted by many tasks."""
+    counted = rows.groupBy(F.struct(*keys).alias("key")).agg(
         F.count(F.lit(1)).alias("records"),
         F.lit(None).cast("bigint").alias("distinct_records"),
         F.count(value).alias("counted"),
@@ -164,6 +166,7 @@ def _plain_measures(rows: DataFrame, value: Column, keys: list[str]) -> DataFram
         F.lit(None).cast("bigint").alias("distinct_counted"),
         F.lit(None).cast("decimal(38,6)").alias("written_total"),
     )
+    return counted.select("key.*", *[c for c in counted.columns if c != "key"])
 
 
 def staff_measures(staff_rows: DataFrame, balance_column: str = "salary", with_distinct: bool = True) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators import history as hs
 from quayside.operators import lake as lk
 from quayside.operators import runlog as rg
 from quayside.plans.reconciliation import Estate
@@ -68,3 +69,9 @@ def compare_lake_with_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers whose current lake record differs from the source table, and in which columns."""
     e = Estate(spark, tables_dir)
     return lk.lake_differences(e.crm_customers, e.crm_lake_customers)
+
+
+def missed_delivery_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of days on which a contracted feed sent no file, and how many had been announced."""
+    e = Estate(spark, tables_dir)
+    return hs.missed_days(e.landed_files, e.feed_contracts, e.declared_deliveries)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quayside.functions.values import plain_decimal
 from quayside.operators import curation as cu
 from quayside.operators import deliveries as dl
+from quayside.operators import history as hs
 from quayside.operators import profile as pf
 from quayside.operators import records as rc
 from quayside.plans.reconciliation import Estate
@@ -142,3 +143,10 @@ def staff_changes_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame
     """Employees who joined, departed or changed between successive deliveries, to spot truncated or stale extracts."""
     e = Estate(spark, tables_dir)
     return cu.staff_changes(e.landed_files, e.staff_rows)
+
+
+def staff_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each employee's record over the curated deliveries of all formats."""
+    e = Estate(spark, tables_dir)
+    states = stored(hs.staff_states(e.landed_files, e.staff_rows, e.text_lines), f"{new_run_dir(spark, 'history')}/states")
+    return hs.staff_versions(states, e.landed_files)

@@ -8,7 +8,9 @@ import re
 import pytest
 
 from quayside.operators import curation as cu
+from quayside.operators import deliveries as dl
 from quayside.operators import lake as lk
+from quayside.operators import profile as pf
 from quayside.plans import reconciliation, runs
 from quayside.plans import tables as tb
 from quayside.plans.reconciliation import Estate
@@ -34,6 +36,15 @@ def test_rows_are_compared_under_a_key_of_the_whole_row(spark, sf0001, no_broadc
     assert shuffled_by and shuffled_by[1] != "file_id"
 
 
+def test_large_deliveries_are_counted_and_profiled_by_many_tasks(spark, sf0001, no_broadcast):
+    estate = Estate(spark, sf0001)
+    written = estate.staff_rows.join(estate.landed_files.select("file_id"), "file_id", "left_semi")
+    for measured in (dl.staff_measures(written, with_distinct=False), dl.staff_measures(written), pf.profile_columns(written)):
+        shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)#", plan_of(measured))
+        # The join shuffles by file id; the rows are then shuffled anew, by an expression of all keys, to be grouped.
+        assert "_groupingexpression" in shuffled_by
+
+
 def test_rules_over_control_tables_read_no_records(spark, sf0001):
     assert "employee_id" not in plan_of(reconciliation.rule_file_size(spark, sf0001))
     plan = plan_of(reconciliation.rule_missing_file(spark, sf0001))
