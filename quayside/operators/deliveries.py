@@ -12,6 +12,8 @@ delivery that holds a large share of all rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,18 @@ def distinct_files(landed_files: DataFrame) -> DataFrame:
     return landed_files.dropDuplicates(["file_id"])
 
 
+#: Runs over up to so many deliveries name them in their scans, which then open no other folder.
+FEW_DELIVERIES = 1000
+
+
+def only_listed(deliveries: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for rows with a ``file_id``: those of ``deliveries`` if they are
+    few, else all, which a later join narrows down."""
+    found = deliveries.select("file_id").distinct().limit(FEW_DELIVERIES + 1).collect()
+    ids = [r["file_id"] for r in found]
+    return lambda rows: rows.where(F.col("file_id").isin(ids)) if len(ids) <= FEW_DELIVERIES else rows
+
+
 def parse_delivery_names(landed_files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Split each landed file name into source, stamp, extension, logical
     object name and hour partition; ``valid`` flags names that parse."""

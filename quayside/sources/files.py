@@ -9,6 +9,8 @@ line with exact line numbers, so malformed records stay on their own line.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,18 +59,25 @@ def read_parquet_deliveries(spark: SparkSession, root: str, skip_faulty: bool =
 LONGEST_EMPTY_FILE = 1 << 20
 
 
-def probe_deliveries(spark: SparkSession, root: str, fmt: str) -> DataFrame:
+def _all(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def probe_deliveries(
+    spark: SparkSession, root: str, fmt: str, listed: Callable[[DataFrame], DataFrame] = _all
+) -> DataFrame:
     """Try every file of a tabular format on its own: ``file_id``, ``records``
     and ``faulty``, true when one of the delivery's files has another header
-    than declared or is no ``fmt`` file.
+    than declared or is no ``fmt`` file.  ``listed`` narrows rows down to the
+    deliveries in question.
 
     No column is decoded, so Parquet files are read by their footers alone.
     Files that give no rows are told apart by what they hold: an empty one is
     a matching header, a complete Parquet file or nothing at all."""
     read = read_csv_deliveries if fmt == "csv" else read_parquet_deliveries
     path = F.col("_metadata.file_path").alias("path")
-    rows = read(spark, root, skip_faulty=True).select("file_id", path).groupBy("file_id", "path").agg(F.count("*").alias("records"))
-    files = spark.read.format("binaryFile").load(root)
+    rows = listed(read(spark, root, skip_faulty=True)).select("file_id", path).groupBy("file_id", "path").agg(F.count("*").alias("records"))
+    files = listed(spark.read.format("binaryFile").load(root))
     silent = files.select("file_id", "path", "length").join(rows, "path", "left_anti")
     content = F.col("content").cast("string")
     if fmt == "csv":
@@ -86,7 +95,9 @@ def probe_deliveries(spark: SparkSession, root: str, fmt: str) -> DataFrame:
     return told.groupBy("file_id").agg(F.sum("records").alias("records"), F.bool_or("faulty").alias("faulty"))
 
 
-def read_delivery_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_delivery_lines(
+    spark: SparkSession, root: str, listed: Callable[[DataFrame], DataFrame] = _all
+) -> DataFrame:
     """Numbered lines of every line-oriented delivery under ``root``:
     (file_id, line_no, line), line numbers from 1.
 
@@ -96,7 +107,7 @@ def read_delivery_lines(spark: SparkSession, root: str) -> DataFrame:
     offset from the split's first id plus the lines of the file's earlier
     splits.  Only one small row per split is aggregated and joined back;
     the lines themselves are never shuffled."""
-    scan = spark.read.format("text").schema("value string, file_id bigint").load(root)
+    scan = listed(spark.read.format("text").schema("value string, file_id bigint").load(root))
     rows = scan.select(
         "file_id",
         F.col("value").alias("line"),

@@ -11,6 +11,7 @@ from quayside.operators import curation as cu
 from quayside.operators import deliveries as dl
 from quayside.operators import lake as lk
 from quayside.operators import profile as pf
+from quayside.plans import landing as ld
 from quayside.plans import reconciliation, runs
 from quayside.plans import tables as tb
 from quayside.plans.reconciliation import Estate
@@ -83,3 +84,15 @@ def test_validation_appends_its_rows_to_the_rule_log(spark, sf0001):
     log = spark.read.parquet(f"{audit}/rule_log")
     assert log.count() == rows.count() > 0
     assert [r.created_by for r in log.select("created_by").distinct().collect()] == ["tester"]
+
+
+def test_runs_over_few_deliveries_open_no_other_folder(spark, monkeypatch):
+    share = new_run_dir(spark, "share")
+    rows = spark.createDataFrame([(i, "line") for i in range(6)], "file_id bigint, line string")
+    rows.write.partitionBy("file_id").text(f"{share}/json")
+    listed = dl.only_listed(rows.where("file_id in (1, 4)"))
+    lines = ld.read_share(spark, share, "json", listed=listed)
+    assert sorted(r.file_id for r in lines.collect()) == [1, 4]
+    assert all("file_id" in part and "IN" in part.upper() for part in re.findall(r"PartitionFilters: \[(.*?)\]", plan_of(lines)))
+    monkeypatch.setattr(dl, "FEW_DELIVERIES", 1)
+    assert dl.only_listed(rows.where("file_id in (1, 4)"))(rows).count() == 6
