@@ -33,27 +33,9 @@ JSON_RECORD_KEYS = [
     "skills",
 ]
 
-# Declared schema of a JSON-lines staff record after parsing.
-JSON_RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("employee_id", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("email", T.StringType()),
-        T.StructField("dept", T.StringType()),
-        T.StructField("hire_date", T.StringType()),
-        T.StructField("salary", T.DecimalType(18, 2)),
-        T.StructField("city", T.StringType()),
-        T.StructField("postcode", T.StringType()),
-        T.StructField("skills", T.ArrayType(T.StringType())),
-    ]
-)
-
 # Children of an <employee> element in an XML staff delivery.
 XML_RECORD_FIELDS = ["employee_id", "name", "dept", "hire_date", "salary", "city"]
 XML_ROW_TAG = "employee"
-XML_ROOT_TAG = "employees"
-
-STAFF_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in STAFF_PAYLOAD])
 
 CUSTOMER_COLUMNS = [
     "customer_id",

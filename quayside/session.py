@@ -27,21 +27,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/quayside-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.checkpoint`` at the shared folder if unset."""
-    ctx_dir = spark.sparkContext.getCheckpointDir()
-    if not ctx_dir:
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/quayside-checkpoints")
-        ctx_dir = spark.sparkContext.getCheckpointDir()
-    return ctx_dir
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably in the shared checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one estate table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
