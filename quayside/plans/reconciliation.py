@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from quayside.operators import deliveries as dl
 from quayside.operators import expectations as ex
+from quayside.operators import feeds
 from quayside.operators import jobs as jb
 from quayside.operators import rules as rl
 from quayside.session import new_run_dir, read_table
 from quayside.sinks.audit import append_rule_log
+from quayside.sinks.files import stored
 
 
 class Estate:
@@ -242,3 +244,24 @@ def rule_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per job, rule and cause: how many delivery checks failed."""
     e = Estate(spark, tables_dir)
     return rl.rule_failure_reasons(e.rule_results(), e.etl_jobs, e.job_rules)
+
+
+def propose_feed_contracts(spark: SparkSession, tables_dir: str, share: float = 0.9) -> DataFrame:
+    """Row bounds, size and arrival window that ``share`` of each feed's deliveries kept."""
+    e = Estate(spark, tables_dir)
+    counts = dl.delivery_measures(e.landed_files, e.staff_rows, e.text_lines, with_distinct=False).select("file_id", "records")
+    told = ex.object_expectations(e.landed_files, e.declared_deliveries, e.feed_contracts)
+    seen = told.join(counts, "file_id").select("object_name", "records", "arrival_time", "declared_size")
+    return feeds.propose_contracts(stored(seen, new_run_dir(spark, "past-deliveries")), share)
+
+
+def match_unnamed_declarations(spark: SparkSession, tables_dir: str, max_minutes: int = 60) -> DataFrame:
+    """Deliveries that no declaration names, each with the closest unnamed declaration of its object."""
+    e = Estate(spark, tables_dir)
+    declared = e.declared_deliveries
+    measured = dl.delivery_measures(e.landed_files, e.staff_rows, e.text_lines, keep=["landed_time"], with_distinct=False)
+    named = declared.where(F.col("delivery").isNotNull()).select(F.col("delivery").alias("file_name"))
+    unnamed = measured.select("file_id", "file_name", "object_name", "landed_time", "records").join(named, "file_name", "left_anti")
+    return feeds.match_declarations(
+        stored(unnamed.drop("file_name"), new_run_dir(spark, "unnamed")), declared.where(F.col("delivery").isNull()), max_minutes
+    )
