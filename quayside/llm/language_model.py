@@ -5,11 +5,16 @@ from the one before it: the score of a pair is the product of two learned vector
 counts how often each unit follows each other one over all training documents; noise-contrastive
 estimation fits the vectors to these counts, and one matrix product then gives all normalised
 log-probabilities. A word that shares its unit gets its share of the unit by its own frequency.
+
+What may follow a word depends on the word itself, not only on its unit: every word seen a few times gets a
+vector of its own for the words after it. Given the vectors of the units these are separate small problems,
+which Spark spreads over its tasks, so the vocabulary grows with the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +30,15 @@ FREQUENT = 768
 SHARED = 255
 UNITS = FREQUENT + SHARED + 1
 END_UNIT = UNITS - 1
-#: The counts of so many most frequent words are sent to all tasks; those of other words are joined.
+#: The counts and vectors of so many most frequent words are sent to all tasks, or of the square root of the
+#: number of training tokens if that is more (4 million words for 100 TB). Counts of other words are joined.
 KNOWN = 1 << 17
+#: A word needs so many occurrences for a vector of its own; until then it uses that of its unit.
+LEAST = 3
+#: How strongly a word's own vector is drawn to that of its unit, against one observed pair.
+OWN_PRIOR = 8.0
+#: Words whose vectors one task fits at once.
+BLOCK = 512
 DIMENSIONS = 32
 NOISE = 8.0
 #: How strongly the vectors are drawn to zero, against one observed pair; it matters for small corpora only.
@@ -85,6 +97,15 @@ class Lexicon(NamedTuple):
     unit_tokens: np.ndarray
     unit_types: np.ndarray
 
+    def contexts(self, words, units: np.ndarray) -> np.ndarray:
+        """What each word is for the word after it: ``UNITS`` plus its place if it has a vector of its own, else its unit."""
+        if not len(self.words):
+            return units
+        hashes = words.hashes.view(np.int64)
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        own = (self.words[at] == hashes) & (self.counts[at] >= LEAST) & (units >= FREQUENT)
+        return np.where(own, UNITS + at, units)
+
     def look_up(self, words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Count, unit and place of each word; words outside the lexicon have the count -1."""
         hashes = words.hashes.view(np.int64)
@@ -97,8 +118,9 @@ class Lexicon(NamedTuple):
 
 
 def lexicon(counts: DataFrame) -> Lexicon:
-    """Collect the ``KNOWN`` most frequent words of a stored table of counts, and its totals."""
-    top = counts.where(F.col("word") != int(END)).orderBy(F.desc("count"), "word").limit(KNOWN).toArrow()
+    """Collect the most frequent words (see ``KNOWN``) of a stored table of counts, and its totals."""
+    size = max(KNOWN, isqrt(counts.agg(F.sum("count")).first()[0] or 0))
+    top = counts.where(F.col("word") != int(END)).orderBy(F.desc("count"), "word").limit(size).toArrow()
     words, units, found = (top.column(c).to_numpy() for c in ("word", "unit", "count"))
     units = np.where(np.arange(len(words)) < FREQUENT, np.arange(len(words)), units).astype(np.int32)
     tokens, types = np.zeros(UNITS, np.int64), np.zeros(UNITS, np.int64)
@@ -119,26 +141,64 @@ def _sequence(words, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return before, following
 
 
-def pair_counts(texts: DataFrame, shared) -> np.ndarray:
-    """How often each unit follows each other unit in ``texts``: at most ``UNITS`` squared numbers."""
+def pair_counts(texts: DataFrame, shared) -> DataFrame:
+    """How often each unit follows each context in ``texts``, as ``pair`` (context times ``UNITS`` plus unit) and ``count``.
+
+    Contexts below ``UNITS`` are units, with all their words; the others are single words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "count"])
+
         found = np.zeros(UNITS * UNITS, dtype=np.int64)
+        pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in pieces(batches, "text"):
             words = scan(batch.column("text"), lower=True)
-            before, following = _sequence(words, shared.value.look_up(words)[1])
+            units = shared.value.look_up(words)[1]
+            before, following = _sequence(words, units)
             found += np.bincount(before.astype(np.int64) * UNITS + following, minlength=UNITS * UNITS)
-        pairs = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int32)), pa.array(found[pairs])], ["pair", "count"])
-
-    counts = texts.mapInArrow(count, "pair int, count bigint").groupBy("pair").agg(F.sum("count").alias("count"))
-    found, table = np.zeros(UNITS * UNITS), counts.toArrow()
+            context = _sequence(words, shared.value.contexts(words, units))[0]
+            own = context >= UNITS
+            fresh = context[own].astype(np.int64) * UNITS + following[own]
+            pairs, _, counts = _summed(np.append(pairs, fresh), np.append(counts, np.ones(len(fresh), np.int64)))
+            if len(pairs) > 1 << 21:
+                yield rows(pairs, counts)
+                pairs, counts = pairs[:0], counts[:0]
+        yield rows(pairs, counts)
+        yield rows(np.flatnonzero(found), found[found > 0])
+
+    return texts.mapInArrow(count, "pair bigint, count bigint").groupBy("pair").agg(F.sum("count").alias("count"))
+
+
+def unit_pairs(pairs: DataFrame) -> np.ndarray:
+    """The counts between units: at most ``UNITS`` squared numbers."""
+    found, table = np.zeros(UNITS * UNITS), pairs.where(F.col("pair") < UNITS * UNITS).toArrow()
     found[table.column("pair").to_numpy()] = table.column("count").to_numpy()
     return found.reshape(UNITS, UNITS)
 
 
-def fit(pairs: np.ndarray, rounds: int = 120, step: float = 0.05) -> np.ndarray:
-    """Train the model and return the log-probability of every unit (columns) after every unit (rows).
+class Model(NamedTuple):
+    """Vectors of the units as contexts (``before``) and as what follows (``after``), constants, and noise."""
+
+    before: np.ndarray
+    after: np.ndarray
+    constant: np.ndarray
+    noise: np.ndarray
+
+    def log_totals(self, contexts: np.ndarray) -> np.ndarray:
+        """What to subtract from the scores after each context so that the probabilities of all units add up to 1."""
+        told = (contexts @ self.after.T + self.constant).astype(np.float64)
+        most = told.max(axis=1)
+        return most + np.log(np.exp(told - most[:, None]).sum(axis=1))
+
+    def table(self) -> np.ndarray:
+        """The log-probability of every unit (columns) after every unit (rows)."""
+        told = self.before @ self.after.T + self.constant
+        return (told - self.log_totals(self.before)[:, None]).astype(np.float32)
+
+
+def fit(pairs: np.ndarray, rounds: int = 120, step: float = 0.05) -> Model:
+    """Train the vectors of the units.
 
     The model learns to tell each observed pair from ``NOISE`` noise pairs drawn by unit frequency. Sums
     over the counted pairs replace the draws."""
@@ -163,9 +223,52 @@ def fit(pairs: np.ndarray, rounds: int = 120, step: float = 0.05) -> np.ndarray:
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             value += step * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-9)
-    told = (before @ after.T + constant).astype(np.float64)
-    told -= told.max(axis=1, keepdims=True)
-    return (told - np.log(np.exp(told).sum(axis=1, keepdims=True))).astype(np.float32)
+    return Model(before, after, constant, noise.astype(np.float32))
+
+
+def own_vectors(counts: np.ndarray, start: np.ndarray, model: Model, rounds: int = 5) -> np.ndarray:
+    """Fit a vector for each word (row) to the ``counts`` of the units after it, beginning with its unit's (``start``).
+
+    The vectors of what follows stay as they are. Each word is told from noise as the units are, by Newton
+    steps whose curvature is the mean of all words'."""
+    seen = counts.sum(axis=1, keepdims=True)
+    drawn = NOISE * model.noise
+    offset, found = np.log(drawn), start.copy()
+    directions = None
+    for _ in range(rounds):
+        real = 1 / (1 + np.exp(-np.clip(found @ model.after.T + model.constant - offset, -30, 30)))
+        if directions is None:
+            weight = ((counts / np.maximum(seen, 1) + drawn) * real * (1 - real)).mean(axis=0)
+            curvature, directions = np.linalg.eigh((model.after * weight[:, None]).T @ model.after)
+        slope = (counts - (counts + seen * drawn) * real) @ model.after - OWN_PRIOR * (found - start)
+        found += (slope @ directions / (1.5 * seen * np.maximum(curvature, 0) + OWN_PRIOR)) @ directions.T
+    return found
+
+
+def fit_words(pairs: DataFrame, known: Lexicon, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """The vector of each word of ``known`` as a context, and what to subtract from its scores.
+
+    Blocks of words are fitted apart; a block has at most ``BLOCK`` times ``UNITS`` counts."""
+    shared = pairs.sparkSession.sparkContext.broadcast((known.units, model))
+
+    def fit_block(table: pa.Table) -> pa.Table:
+        units, core = shared.value
+        place, unit = np.divmod(table.column("pair").to_numpy() - UNITS * UNITS, UNITS)
+        places, row = np.unique(place, return_inverse=True)
+        counts = np.zeros((len(places), UNITS), np.float32)
+        counts[row, unit] = table.column("count").to_numpy()
+        vectors = own_vectors(counts, core.before[units[places]], core)
+        listed = pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel()), DIMENSIONS).cast(pa.list_(pa.float32()))
+        return pa.table({"place": places, "vector": listed, "total": core.log_totals(vectors).astype(np.float32)})
+
+    block = F.floor((F.col("pair") / UNITS - UNITS) / BLOCK).alias("block")
+    own = pairs.where(F.col("pair") >= UNITS * UNITS).groupBy(block)
+    found = own.applyInArrow(fit_block, "place bigint, vector array<float>, total float").toArrow()
+    vectors, totals = np.zeros((len(known.words), DIMENSIONS), np.float32), np.zeros(len(known.words), np.float32)
+    places = found.column("place").to_numpy()
+    vectors[places] = found.column("vector").combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
+    totals[places] = found.column("total").to_numpy()
+    return vectors, totals
 
 
 SCORED = "doc bigint, n_tokens bigint, n_known bigint, base double, model double, rare array<bigint>"
@@ -180,12 +283,17 @@ def _scored(shared) -> Column:
     return F.arrow_udf(score, kind)("text")
 
 
-def _score(text: pa.Array, known: Lexicon, table: np.ndarray) -> pa.Array:
+def _score(text: pa.Array, known: Lexicon, model: Model, table: np.ndarray, vectors: np.ndarray, totals: np.ndarray) -> pa.Array:
     """Sums over each text's tokens. The counts of its rare words are still missing from both scores."""
     words = scan(text, lower=True)
     counts, units, hashes = known.look_up(words)
     before, following = _sequence(words, units)
     rows = words.rows + np.arange(len(words.rows))
+    told = table[before, following]
+    context = _sequence(words, known.contexts(words, units))[0]
+    own = np.flatnonzero(context >= UNITS)
+    place, unit = context[own] - UNITS, following[own]
+    told[own] = np.einsum("ij,ij->i", vectors[place], model.after[unit]) + model.constant[unit] - totals[place]
 
     def per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         return np.diff(np.concatenate(([0], np.cumsum(values)))[bounds])
@@ -202,7 +310,7 @@ def _score(text: pa.Array, known: Lexicon, table: np.ndarray) -> pa.Array:
             pa.array(tokens),
             pa.array(per_text(~rare, words.rows) + int(known.unit_tokens[END_UNIT] > 0)),
             pa.array(per_text(share, words.rows) + ends - tokens * total),
-            pa.array(per_text(table[before, following] / np.log(10), rows) + per_text(within, words.rows)),
+            pa.array(per_text(told / np.log(10), rows) + per_text(within, words.rows)),
             pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(hashes[rare].view(np.int64))),
         ],
         names=["n_tokens", "n_known", "base", "model", "rare"],
@@ -219,10 +327,12 @@ def scores(docs: DataFrame, training: DataFrame, label: str = "doc_id", text: st
     training = training.select(F.col(text).alias("text"))
     counts = written(word_counts(training), "word-counts")
     known = lexicon(counts)
-    table = fit(pair_counts(training, context.broadcast(known)))
+    pairs = written(pair_counts(training, context.broadcast(known)), "pair-counts")
+    model = fit(unit_pairs(pairs))
+    shared = context.broadcast((known, model, model.table(), *fit_words(pairs, known, model)))
     scored = docs.select(F.col(label).alias("doc"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
     scored = written(
-        scored.select("doc", "row", _scored(context.broadcast((known, table))).alias("told")).select("doc", "row", "told.*"),
+        scored.select("doc", "row", _scored(shared).alias("told")).select("doc", "row", "told.*"),
         "scored-texts",
     )
     rare = (

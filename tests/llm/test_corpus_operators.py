@@ -151,6 +151,21 @@ def test_nearest_vectors_match_brute_force(spark):
     assert found["query_id"].nunique() == 30 and hits >= 0.9 * 150
 
 
+def test_words_get_vectors_of_their_own_for_what_follows_them():
+    draw = np.random.default_rng(2)
+    units = draw.integers(0, 40, (language_model.UNITS, language_model.UNITS)) * (draw.random((language_model.UNITS, 1)) < 0.2)
+    model = language_model.fit(units.astype(float), rounds=30)
+    counts = np.zeros((3, language_model.UNITS), np.float32)
+    counts[0, 5], counts[1, 5] = 400, 3
+    start = model.before[[800, 800, 800]]
+    found = language_model.own_vectors(counts, start, model)
+    chances = np.exp(found @ model.after.T + model.constant - model.log_totals(found)[:, None])
+    assert chances.sum(axis=1) == pytest.approx(np.ones(3), abs=1e-4)
+    # The more often a unit follows a word, the likelier it is there; a word without counts stays as its unit is.
+    assert chances[0, 5] > chances[1, 5] > chances[2, 5]
+    assert found[2] == pytest.approx(start[2])
+
+
 def test_language_model_counts_exactly_and_beats_word_frequencies(spark):
     # Two made-up languages: the word before tells which one goes on.
     texts = [" ".join(random.choices(WORDS[half * 40 : half * 40 + 40], k=60)) for half in (0, 1) for _ in range(60)]
