@@ -6,6 +6,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.operators import curation as cu
 from quayside.operators import deliveries as dl
@@ -16,6 +17,8 @@ from quayside.plans import reconciliation, runs
 from quayside.plans import tables as tb
 from quayside.plans.reconciliation import Estate
 from quayside.session import new_run_dir
+from quayside.sinks.files import write_partitioned
+from quayside.sources import files as sf
 
 
 def plan_of(df) -> str:
@@ -96,3 +99,28 @@ def test_runs_over_few_deliveries_open_no_other_folder(spark, monkeypatch):
     assert all("file_id" in part and "IN" in part.upper() for part in re.findall(r"PartitionFilters: \[(.*?)\]", plan_of(lines)))
     monkeypatch.setattr(dl, "FEW_DELIVERIES", 1)
     assert dl.only_listed(rows.where("file_id in (1, 4)"))(rows).count() == 6
+
+
+def test_folders_are_listed_by_few_tasks(spark):
+    few = 4 * spark.sparkContext.defaultParallelism
+    root = new_run_dir(spark, "folders")
+    rows = spark.range(few + 40).select(F.col("id").alias("file_id"), F.lit("line").alias("line"))
+    rows.coalesce(1).write.partitionBy("file_id").text(root)
+    spark.sparkContext.setJobGroup("listing", "list the folders")
+    lines = sf.scan_lines(spark, root)
+    told = spark.sparkContext.statusTracker()
+    stages = [told.getStageInfo(s) for job in told.getJobIdsForGroup("listing") for s in told.getJobInfo(job).stageIds]
+    spark.sparkContext.setJobGroup("counting", "count the lines")
+    assert 0 < max(s.numTasks for s in stages) <= few
+    assert lines.count() == few + 40
+
+
+def test_replacing_fills_a_new_zone_and_swaps_partitions_later(spark):
+    path = new_run_dir(spark, "zone")
+
+    def write(rows):
+        write_partitioned(spark.createDataFrame(rows, "id bigint, part string"), path, ["part"], mode="replace")
+        return sorted((r.id, r.part) for r in spark.read.parquet(path).collect())
+
+    assert write([(1, "a"), (2, "b")]) == [(1, "a"), (2, "b")]
+    assert write([(3, "b")]) == [(1, "a"), (3, "b")]
