@@ -115,6 +115,15 @@ def test_folders_are_listed_by_few_tasks(spark):
     assert lines.count() == few + 40
 
 
+def test_lines_are_numbered_without_a_shuffle_of_them(spark, no_broadcast):
+    root = new_run_dir(spark, "lines")
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "file_id bigint, line string")
+    rows.coalesce(1).write.partitionBy("file_id").text(root)
+    lines = sf.read_delivery_lines(spark, root)
+    assert "SortMergeJoin" not in plan_of(lines)
+    assert sorted(tuple(r) for r in lines.collect()) == [(1, 1, "a"), (1, 2, "b"), (2, 1, "c")]
+
+
 def test_replacing_fills_a_new_zone_and_swaps_partitions_later(spark):
     path = new_run_dir(spark, "zone")
 
