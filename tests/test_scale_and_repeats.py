@@ -49,6 +49,17 @@ def test_large_deliveries_are_counted_and_profiled_by_many_tasks(spark, sf0001,
         assert "_groupingexpression" in shuffled_by
 
 
+def grouped_before_the_shuffle_by(key: str, plan: str) -> list[bool]:
+    """For each shuffle by ``key``: whether rows are grouped in the tasks that send them."""
+    return ["HashAggregate" in sender for sender in re.findall(rf"Exchange hashpartitioning\({key}#.*\n(.*)", plan)]
+
+
+def test_tasks_that_read_records_hold_none_of_them(spark, sf0001):
+    estate = Estate(spark, sf0001)
+    counted = dl.delivery_row_counts(estate.landed_files, estate.staff_rows, estate.text_lines)
+    assert grouped_before_the_shuffle_by("_groupingexpression", plan_of(counted)) == [False, False]
+
+
 def test_rules_over_control_tables_read_no_records(spark, sf0001):
     assert "employee_id" not in plan_of(reconciliation.rule_file_size(spark, sf0001))
     plan = plan_of(reconciliation.rule_missing_file(spark, sf0001))
