@@ -59,6 +59,8 @@ def test_tasks_that_read_records_hold_none_of_them(spark, sf0001):
     counted = dl.delivery_row_counts(estate.landed_files, estate.staff_rows, estate.text_lines)
     assert grouped_before_the_shuffle_by("_groupingexpression", plan_of(counted)) == [False, False]
     assert grouped_before_the_shuffle_by("_groupingexpression", plan_of(cu.dedup_delivery_rows(estate.staff_rows))) == [False]
+    changes = plan_of(cu.staff_changes(estate.landed_files, estate.staff_rows))
+    assert grouped_before_the_shuffle_by("employee", changes) == [False]
 
 
 def test_rules_over_control_tables_read_no_records(spark, sf0001):
