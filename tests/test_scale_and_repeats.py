@@ -63,6 +63,11 @@ def test_tasks_that_read_records_hold_none_of_them(spark, sf0001):
     assert grouped_before_the_shuffle_by("employee", changes) == [False]
 
 
+def test_counting_written_records_spreads_them_first(spark, sf0001):
+    plan = plan_of(reconciliation.rule_count_post(spark, sf0001))
+    assert grouped_before_the_shuffle_by("_groupingexpression", plan) == [False, False]
+
+
 def test_rules_over_control_tables_read_no_records(spark, sf0001):
     assert "employee_id" not in plan_of(reconciliation.rule_file_size(spark, sf0001))
     plan = plan_of(reconciliation.rule_missing_file(spark, sf0001))
