@@ -152,3 +152,13 @@ def test_replacing_fills_a_new_zone_and_swaps_partitions_later(spark):
 
     assert write([(1, "a"), (2, "b")]) == [(1, "a"), (2, "b")]
     assert write([(3, "b")]) == [(1, "a"), (3, "b")]
+
+
+def test_each_task_writes_neighbouring_folders(spark, tmp_path):
+    rows = [(n, f"s{n % 2}", f"{n // 2 % 5:02d}", n) for n in range(200)]
+    df = spark.createDataFrame(rows, "id bigint, source string, hour string, file_id bigint")
+    write_partitioned(df, f"{tmp_path}/zone", ["source", "hour", "file_id"])
+    files = sorted((tmp_path / "zone").rglob("*.parquet"), key=lambda f: (f.parts[-4:-2], int(f.parent.name.split("=")[1])))
+    tasks = [int(f.name.split("-")[1]) for f in files]
+    assert len(tasks) == 200
+    assert tasks == sorted(tasks) and len(set(tasks)) > 1
