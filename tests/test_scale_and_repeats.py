@@ -162,3 +162,20 @@ def test_each_task_writes_neighbouring_folders(spark, tmp_path):
     tasks = [int(f.name.split("-")[1]) for f in files]
     assert len(tasks) == 200
     assert tasks == sorted(tasks) and len(set(tasks)) > 1
+
+
+def test_tabular_files_are_read_once_to_probe_them(spark, tmp_path):
+    df = spark.createDataFrame([(*["1"] * len(sf.STAFF_PAYLOAD), 7)], ", ".join([*[f"{c} string" for c in sf.STAFF_PAYLOAD], "file_id bigint"]))
+    df.write.partitionBy("file_id").option("header", True).csv(f"{tmp_path}/csv")
+    probed = sf.probe_deliveries(spark, f"{tmp_path}/csv", "csv", amount=F.col("salary").cast("decimal(38,6)"))
+    assert plan_of(probed).count("FileScan csv") == 1
+    assert [tuple(r) for r in probed.collect()] == [(7, 1, 1, 1, False)]
+
+
+def test_a_line_is_parsed_in_one_step_before_its_amount_is_read(spark):
+    lines = spark.createDataFrame([(1, '{"salary": 5}')], "file_id bigint, line string")
+    formats = spark.createDataFrame([(1, "json")], "file_id bigint, format string")
+    measured = dl.line_measures(lines, formats, with_distinct=False)
+    # An element's fault and its amount are asked for once each, though the amount is used several times.
+    assert plan_of(measured).count("from_xml") == 2
+    assert [(r["records"], r["exact_total"]) for r in measured.collect()] == [(1, 5)]
