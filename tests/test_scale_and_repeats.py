@@ -179,3 +179,15 @@ def test_a_line_is_parsed_in_one_step_before_its_amount_is_read(spark):
     # An element's fault and its amount are asked for once each, though the amount is used several times.
     assert plan_of(measured).count("from_xml") == 2
     assert [(r["records"], r["exact_total"]) for r in measured.collect()] == [(1, 5)]
+
+
+def test_counted_records_are_told_apart_by_their_digests(spark):
+    rows = [(1, "1", "2:x", "5"), (1, "1:2", "x", "5"), (1, None, "", "5"), (1, "", None, "5"), (1, "", None, "5"), (1, "-", None, "5")]
+    names = {"employee_id": 1, "full_name": 2, "salary": 3}
+    staff = [(r[0], *[r[names[c]] if c in names else None for c in sf.STAFF_PAYLOAD]) for r in rows]
+    df = spark.createDataFrame(staff, "file_id bigint, " + ", ".join(f"{c} string" for c in sf.STAFF_PAYLOAD))
+    measured = dl.staff_measures(df)
+    assert [(r["records"], r["distinct_records"], r["exact_total"], r["written_total"]) for r in measured.collect()] == [(6, 5, 30, 25)]
+    # The texts themselves stay where they are read.
+    sent = re.search(r"Exchange hashpartitioning\(_groupingexpression.*\n.*?Project \[(.*)\]", plan_of(measured))
+    assert sent and "sha2" in sent[1]
