@@ -191,3 +191,15 @@ def test_counted_records_are_told_apart_by_their_digests(spark):
     # The texts themselves stay where they are read.
     sent = re.search(r"Exchange hashpartitioning\(_groupingexpression.*\n.*?Project \[(.*)\]", plan_of(measured))
     assert sent and "sha2" in sent[1]
+
+
+def test_column_profiles_send_nothing_of_the_delivery_but_its_id(spark):
+    staff = [(1, "E", *[None] * 3, "17-06-03", *[None] * 3)] * 2 + [(2, "F", *[None] * 7)]
+    rows = spark.createDataFrame(staff, "file_id bigint, " + ", ".join(f"{c} string" for c in sf.STAFF_PAYLOAD))
+    landed = spark.createDataFrame([(1, "a_20260105T120000.csv"), (2, "a.csv")], "file_id bigint, file_name string")
+    curated = cu.curated_payload(landed, rows)
+    assert curated.columns == cu.STAFF_COLUMNS
+    assert [(r["file_id"], r["hire_date"]) for r in curated.collect()] == [(1, "06-17-2003")]
+    profile = pf.profile_columns(curated)
+    assert re.search(r"_groupingexpression.*column_name", plan_of(profile)) is None
+    assert {r["column_name"] for r in profile.collect()} == set(sf.STAFF_PAYLOAD)
