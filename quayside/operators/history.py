@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.names import delivery_name_parts
 from quayside.functions.values import plain_decimal
-from quayside.operators.curation import curated_rows
+from quayside.operators.curation import curated_payload
 from quayside.operators.deliveries import distinct_records, valid_deliveries
 from quayside.operators.records import curated_records, delivery_records
 
@@ -16,7 +16,7 @@ STATE = ["name", "dept", "hire_date", "salary"]
 
 def staff_states(landed_files: DataFrame, staff_rows: DataFrame, text_lines: DataFrame) -> DataFrame:
     """Distinct staff records of every curated delivery, in one layout for all formats."""
-    tabular = curated_rows(landed_files, staff_rows).select(
+    tabular = curated_payload(landed_files, staff_rows).select(
         "file_id",
         "employee_id",
         F.col("full_name").alias("name"),
